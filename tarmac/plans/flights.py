@@ -425,15 +425,19 @@ MARKET_AVERAGE = modeled.StoredAverage(
 )
 
 
-def market_select_sql(table: str) -> str:
+def market_condition_sql() -> str:
+    """The market predicate over a coarse lake table's columns."""
     dests = ", ".join(f"'{d}'" for d in MARKET_DESTINATIONS)
     return (
-        f"SELECT year, quarter, op_carrier, dest, origin, arr_delay FROM {table} "
-        f"WHERE origin = '{MARKET_ORIGIN}' AND dest IN ({dests}) AND cancelled = 0 "
+        f"origin = '{MARKET_ORIGIN}' AND dest IN ({dests}) AND cancelled = 0 "
         f"AND year = {MARKET_YEAR} AND quarter = '{MARKET_QUARTER}' AND arr_delay IS NOT NULL"
     )
 
 
+def market_select_sql(table: str) -> str:
+    return f"SELECT year, quarter, op_carrier, dest, origin, arr_delay FROM {table} WHERE {market_condition_sql()}"
+
+
 def publish_market(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish the coarse lake table and the live market view over it."""
     modeled.ensure_layers(spark)
@@ -500,3 +504,174 @@ def layered_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# Statements of the lake jobs' results over the source table --------------------------
+# The lake round-trips the source's backfill months, so each lake job equals a query on
+# ``ontime_reporting`` itself.
+
+_BACKFILL_ROWS = (
+    "(SELECT * FROM ontime_reporting WHERE year BETWEEN 2018 AND 2021 AND quarter = 1 AND month BETWEEN 1 AND 3)"
+)
+
+UNLOAD_MONTH_SQL = """
+SELECT 'flights_lake/year=2019/quarter=Q1/month=2' AS folder, COUNT(*) AS rows_written
+FROM ontime_reporting WHERE year = 2019 AND quarter = 1 AND month = 2
+"""
+
+UNLOAD_BACKFILL_SQL = f"""
+SELECT 'flights_lake/year=' || year || '/quarter=Q1/month=' || month AS folder,
+       CAST(year AS INTEGER) AS year, 'Q1' AS quarter, CAST(month AS INTEGER) AS month,
+       COUNT(*) AS rows_written
+FROM {_BACKFILL_ROWS} GROUP BY year, month
+"""
+
+UNLOAD_ALL_MONTHS_SQL = """
+SELECT 'flights_lake/year=' || year || '/quarter=Q' || quarter || '/month=' || month AS folder,
+       CAST(year AS INTEGER) AS year, 'Q' || quarter AS quarter, CAST(month AS INTEGER) AS month,
+       COUNT(*) AS rows_written
+FROM ontime_reporting GROUP BY year, quarter, month
+"""
+
+_VALIDATED_REQUESTS = """
+(SELECT request_id, trim(folder) AS f, trim(year) AS y, trim(quarter) AS q, trim(month) AS m,
+        COALESCE(regexp_full_match(trim(folder), '[A-Za-z0-9_]+')
+          AND regexp_full_match(trim(year), '[0-9]{4}')
+          AND regexp_full_match(trim(quarter), '[1-4]')
+          AND regexp_full_match(trim(month), '[0-9]{1,2}')
+          AND TRY_CAST(trim(month) AS INTEGER) BETWEEN 1 AND 12
+          AND (TRY_CAST(trim(month) AS INTEGER) + 2) // 3 = TRY_CAST(trim(quarter) AS INTEGER), FALSE) AS valid
+ FROM export_requests)
+"""
+
+PARTITION_PATH_LABEL_SQL = f"""
+SELECT request_id, valid,
+       CASE WHEN valid THEN 'Q' || q END AS quarter_label,
+       CASE WHEN valid THEN f || '/year=' || y || '/quarter=Q' || q || '/month=' || CAST(m AS INTEGER) END
+         AS folder_path,
+       CASE WHEN valid THEN y || 'Q' || q || '_M' || CAST(m AS INTEGER) || '_OTP_' END AS file_prefix
+FROM {_VALIDATED_REQUESTS}
+"""
+
+UNLOAD_REQUESTS_SQL = f"""
+SELECT r.request_id,
+       CASE WHEN r.valid THEN 'exported' ELSE 'rejected' END AS status,
+       CASE WHEN r.valid THEN r.f || '/year=' || r.y || '/quarter=Q' || r.q || '/month=' || CAST(r.m AS INTEGER)
+       END AS folder_path,
+       CASE WHEN r.valid THEN COALESCE(c.n, 0) END AS rows_written
+FROM {_VALIDATED_REQUESTS} r
+LEFT JOIN (SELECT year, quarter, month, COUNT(*) AS n FROM ontime_reporting GROUP BY ALL) c
+  ON r.valid AND c.year = CAST(r.y AS INTEGER) AND c.quarter = CAST(r.q AS INTEGER)
+     AND c.month = CAST(r.m AS INTEGER)
+"""
+
+CSV_UNLOAD_SQL = "SELECT * FROM airports"
+
+EXTERNAL_TABLE_FLAT_SQL = f"""
+SELECT year, quarter, month, day_of_month, day_of_week, fl_date, op_carrier, origin, dest,
+       CAST(arr_delay AS INTEGER) AS arr_delay, CAST(cancelled AS INTEGER) AS cancelled
+FROM {_BACKFILL_ROWS}
+"""
+
+_PATH_COLUMNS = f"""
+SELECT year, 'Q' || quarter AS quarter, month, day_of_month, day_of_week, fl_date, op_carrier, origin, dest,
+       CAST(arr_delay AS INTEGER) AS arr_delay, CAST(cancelled AS INTEGER) AS cancelled
+FROM {_BACKFILL_ROWS}
+"""
+
+EXTERNAL_TABLE_COARSE_SQL = _PATH_COLUMNS
+EXTERNAL_TABLE_FINE_SQL = _PATH_COLUMNS
+
+EXTERNAL_TABLE_REFRESH_SQL = f"""
+SELECT t.table_name, b.n AS rows_before, b.n + a.n AS rows_after
+FROM (VALUES ('flat'), ('coarse'), ('fine')) t(table_name),
+     (SELECT COUNT(*) AS n FROM {_BACKFILL_ROWS}) b,
+     (SELECT COUNT(*) AS n FROM ontime_reporting WHERE year = 2019 AND quarter = 2 AND month = 4) a
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+SELECT t.table_name, b.n AS row_count, TRUE AS matches
+FROM (VALUES ('source'), ('flat'), ('coarse'), ('fine')) t(table_name),
+     (SELECT COUNT(*) AS n FROM {_BACKFILL_ROWS}) b
+"""
+
+MONTH_SLICE_FLAT_SQL = f"""
+SELECT year, quarter, month, origin, dest, op_carrier, CAST(arr_delay AS INTEGER) AS arr_delay
+FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 2 AND cancelled = 0
+"""
+
+MONTH_SLICE_COARSE_SQL = f"""
+SELECT year, 'Q' || quarter AS quarter, month, origin, dest, op_carrier, CAST(arr_delay AS INTEGER) AS arr_delay
+FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 2 AND cancelled = 0
+"""
+
+MONTH_SLICE_FINE_SQL = MONTH_SLICE_COARSE_SQL
+
+PRUNING_REPORT_SQL = f"""
+SELECT t.table_name, CAST(t.folders AS INTEGER) AS folders_read, n.n AS rows_returned
+FROM (VALUES ('flat', 12), ('coarse', 3), ('fine', 1)) t(table_name, folders),
+     (SELECT COUNT(*) AS n FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 2 AND cancelled = 0) n
+"""
+
+MONTH_COUNT_AVG_SQL = f"""
+SELECT t.table_name, s.n_rows, s.avg_delay
+FROM (VALUES ('flat'), ('coarse'), ('fine')) t(table_name),
+     (SELECT COUNT(*) AS n_rows, AVG(CAST(arr_delay AS INTEGER)) AS avg_delay
+      FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 1) s
+"""
+
+FILE_PATH_COLUMN_SQL = f"""
+SELECT 'year=' || year || '/quarter=Q1/month=' || month AS folder, COUNT(*) AS "rows", TRUE AS keys_agree
+FROM {_BACKFILL_ROWS} GROUP BY year, month
+"""
+
+LAKE_SOURCE_RECONCILE_SQL = """
+WITH months AS (
+  SELECT y AS year, m AS month FROM range(2018, 2022) r(y), range(1, 4) s(m)
+), src AS (
+  SELECT year, month, COUNT(*) AS n FROM ontime_reporting WHERE quarter = 1 GROUP BY year, month
+), by_date AS (
+  SELECT year(fl_date) AS year, month(fl_date) AS month, COUNT(*) AS n FROM ontime_reporting GROUP BY ALL
+)
+SELECT CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month,
+       COALESCE(s.n, 0) AS source_rows, COALESCE(d.n, 0) AS fl_date_rows, COALESCE(s.n, 0) AS lake_rows,
+       TRUE AS matches
+FROM months m
+LEFT JOIN src s ON s.year = m.year AND s.month = m.month
+LEFT JOIN by_date d ON d.year = m.year AND d.month = m.month
+"""
+
+LAKE_HOT_ORIGIN_SHARE_SQL = f"""
+SELECT origin, COUNT(*) AS "rows", COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM {_BACKFILL_ROWS} GROUP BY origin
+"""
+
+_MARKET_ROWS = f"""
+SELECT year, 'Q1' AS quarter, op_carrier, dest, origin, CAST(arr_delay AS INTEGER) AS arr_delay
+FROM {_BACKFILL_ROWS}
+WHERE origin = 'SEA' AND dest IN ('SFO', 'LAX', 'ORD', 'JFK', 'SLC', 'HNL', 'DEN', 'BOS', 'IAH', 'ATL')
+  AND cancelled = 0 AND year = 2019 AND arr_delay IS NOT NULL
+"""
+
+MARKET_VIEW_SQL = _MARKET_ROWS
+MARKET_SNAPSHOT_SQL = _MARKET_ROWS
+
+GROUPED_AVG_DELAY_SQL = f"""
+SELECT dest, op_carrier, AVG(arr_delay) AS avg_arr_delay FROM ({_MARKET_ROWS})
+GROUP BY dest, op_carrier ORDER BY dest, op_carrier
+"""
+
+MARKET_MATERIALIZED_AVG_SQL = GROUPED_AVG_DELAY_SQL
+
+LAYERED_TABLES_SQL = f"""
+SELECT layer, name, row_count FROM (
+  SELECT 1 AS k, 'raw' AS layer, 'ontime_reporting' AS name, (SELECT COUNT(*) FROM ontime_reporting) AS row_count
+  UNION ALL SELECT 2, 'conformed', 'flights_flat', (SELECT COUNT(*) FROM {_BACKFILL_ROWS})
+  UNION ALL SELECT 3, 'conformed', 'flights_coarse', (SELECT COUNT(*) FROM {_BACKFILL_ROWS})
+  UNION ALL SELECT 4, 'conformed', 'flights_fine', (SELECT COUNT(*) FROM {_BACKFILL_ROWS})
+  UNION ALL SELECT 5, 'modeled', 'sea_markets', (SELECT COUNT(*) FROM ({_MARKET_ROWS}))
+  UNION ALL SELECT 6, 'modeled', 'sea_markets_tbl', (SELECT COUNT(*) FROM ({_MARKET_ROWS}))
+  UNION ALL SELECT 7, 'modeled', 'sea_markets_avg',
+    (SELECT COUNT(*) FROM (SELECT DISTINCT dest, op_carrier FROM ({_MARKET_ROWS})))
+)
+"""

@@ -17,14 +17,14 @@ from pyspark.sql import SparkSession
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder for intermediate data, read from the session settings."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder for intermediate data, read from the session settings.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) is preferred; without
+    it, a ``_tarmac`` folder inside the session's warehouse is used.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tarmac"
     return folder.rstrip("/")
 
 
