@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from tarmac.plans.flights import read_source
 
-ONE = F.lit(1)
+
 
 
 def _count_if(cond) -> F.Column:
-    return F.count(F.when(cond, ONE))
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def route_month_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flights, cancellations and mean arrival delay per route and month."""
     src = read_source(spark, sf_dir)
     return src.groupBy("year", "month", "origin", "dest").agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         _count_if(F.col("cancelled") == 1).alias("cancelled"),
         F.avg("arr_delay").alias("avg_arr_delay"),
     )
@@ -80,7 +80,7 @@ def cancellation_rate_by_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("airport_id").alias("origin_airport_id"), "code", "city_name"
     )
     agg = src.groupBy("origin_airport_id", "year", "month").agg(
-        F.count(ONE).alias("flights"), _count_if(F.col("cancelled") == 1).alias("cancelled")
+        F.count(F.lit(1)).alias("flights"), _count_if(F.col("cancelled") == 1).alias("cancelled")
     )
     return agg.join(airports, "origin_airport_id", "left").select(
         "origin_airport_id",
@@ -109,10 +109,10 @@ LEFT JOIN airports a ON a.airport_id = f.origin_airport_id
 def source_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, distinct rows and repeats per month; rows are repeats when all columns agree."""
     src = read_source(spark, sf_dir)
-    copies = src.groupBy(*src.columns).agg(F.count(ONE).alias("copies"))
+    copies = src.groupBy(*src.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         copies.groupBy("year", "month")
-        .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(ONE).alias("distinct_rows"))
+        .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .select("year", "month", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeats"))
     )
 
@@ -136,7 +136,7 @@ def delay_percentiles_approx(spark: SparkSession, sf_dir: str, accuracy: int = 1
     """
     src = read_source(spark, sf_dir).where(F.col("arr_delay").isNotNull())
     agg = src.groupBy("op_carrier").agg(
-        F.count(ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.percentile_approx("arr_delay", [0.5, 0.9, 0.99], accuracy).alias("p"),
     )
     return agg.select(
@@ -159,7 +159,7 @@ def distinct_tails_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -
 def top_cancel_origins(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` origins with the most cancelled flights; ties by origin code."""
     src = read_source(spark, sf_dir).where(F.col("cancelled") == 1)
-    per_origin = src.groupBy("origin").agg(F.count(ONE).alias("cancelled"))
+    per_origin = src.groupBy("origin").agg(F.count(F.lit(1)).alias("cancelled"))
     order = [F.col("cancelled").desc(), F.col("origin").asc_nulls_last()]
     top = per_origin.orderBy(*order).limit(k)
     # The ranking window runs over at most k rows.

@@ -547,22 +547,22 @@ _VALIDATED_REQUESTS = """
 PARTITION_PATH_LABEL_SQL = f"""
 SELECT request_id, valid,
        CASE WHEN valid THEN 'Q' || q END AS quarter_label,
-       CASE WHEN valid THEN f || '/year=' || y || '/quarter=Q' || q || '/month=' || CAST(m AS INTEGER) END
+       CASE WHEN valid THEN f || '/year=' || y || '/quarter=Q' || q || '/month=' || TRY_CAST(m AS INTEGER) END
          AS folder_path,
-       CASE WHEN valid THEN y || 'Q' || q || '_M' || CAST(m AS INTEGER) || '_OTP_' END AS file_prefix
+       CASE WHEN valid THEN y || 'Q' || q || '_M' || TRY_CAST(m AS INTEGER) || '_OTP_' END AS file_prefix
 FROM {_VALIDATED_REQUESTS}
 """
 
 UNLOAD_REQUESTS_SQL = f"""
 SELECT r.request_id,
        CASE WHEN r.valid THEN 'exported' ELSE 'rejected' END AS status,
-       CASE WHEN r.valid THEN r.f || '/year=' || r.y || '/quarter=Q' || r.q || '/month=' || CAST(r.m AS INTEGER)
+       CASE WHEN r.valid THEN r.f || '/year=' || r.y || '/quarter=Q' || r.q || '/month=' || TRY_CAST(r.m AS INTEGER)
        END AS folder_path,
        CASE WHEN r.valid THEN COALESCE(c.n, 0) END AS rows_written
 FROM {_VALIDATED_REQUESTS} r
 LEFT JOIN (SELECT year, quarter, month, COUNT(*) AS n FROM ontime_reporting GROUP BY ALL) c
-  ON r.valid AND c.year = CAST(r.y AS INTEGER) AND c.quarter = CAST(r.q AS INTEGER)
-     AND c.month = CAST(r.m AS INTEGER)
+  ON r.valid AND c.year = TRY_CAST(r.y AS INTEGER) AND c.quarter = TRY_CAST(r.q AS INTEGER)
+     AND c.month = TRY_CAST(r.m AS INTEGER)
 """
 
 CSV_UNLOAD_SQL = "SELECT * FROM airports"

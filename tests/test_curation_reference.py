@@ -1,0 +1,117 @@
+"""Curation jobs agree with plain-Python statements of their rules, on clean and odd tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections import Counter
+
+import pytest
+
+import reference as ref
+from oracle import duck, normalized
+from tarmac.plans import bookings, members
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _member_lines(sf_dir):
+    return duck(sf_dir).execute(
+        "SELECT file_name, line_no, landed_at, line FROM member_csv WHERE line_no <> 1 AND trim(line) <> ''"
+    ).fetchall()
+
+
+def _booking_lines(sf_dir):
+    return duck(sf_dir).execute("SELECT file_name, line_no, landed_at, line FROM booking_json").fetchall()
+
+
+def _naive(t):
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t is not None and t.tzinfo else t
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csv_file_format(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    want = [(f, n, *ref.member_record(line)[1]) for f, n, _, line in _member_lines(sf_dir)]
+    got = [tuple(r) for r in members.csv_file_format(spark, sf_dir).collect()]
+    assert normalized(got) == normalized(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ragged_rows_and_casts(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    lines = _member_lines(sf_dir)
+    want_ragged = []
+    want_int, want_date = [], []
+    for f, n, _, line in lines:
+        count, fields = ref.member_record(line)
+        if count != 9:
+            want_ragged.append((f, n, count, fields[0], fields[7], fields[8]))
+        want_int.append((f, n, fields[7], ref.lenient_int(fields[7])))
+        want_date.append((f, n, fields[6], ref.iso_date(fields[6])))
+    assert normalized(members.csv_ragged_rows(spark, sf_dir).collect()) == normalized(want_ragged)
+    assert normalized(members.try_cast_int(spark, sf_dir).collect()) == normalized(want_int)
+    assert normalized(members.try_cast_date(spark, sf_dir).collect()) == normalized(want_date)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_null_tokens(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    nulls, tokens = Counter(), Counter()
+    for _, _, _, line in _member_lines(sf_dir):
+        raw = ref.split_csv_line(line)
+        for k, name in enumerate(ref.MEMBER_FIELDS):
+            if k >= len(raw) or raw[k] in ref.NULL_TOKENS:
+                nulls[name] += 1
+            if k < len(raw) and raw[k] in ref.NULL_TOKENS:
+                tokens[name] += 1
+    want = [(name, nulls[name], tokens[name]) for name in ref.MEMBER_FIELDS]
+    assert normalized(members.csv_null_tokens(spark, sf_dir).collect()) == normalized(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_member_upsert(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    rows = [(f, n, _naive(t), line) for f, n, t, line in _member_lines(sf_dir)]
+    want = [tuple(m.values()) for m in ref.current_members(rows).values()]
+    got = [tuple(r) for r in members.member_upsert(spark, sf_dir).collect()]
+    assert normalized(got) == normalized(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_json_and_rejects(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    lines = _booking_lines(sf_dir)
+    want_raw = [(f, n, _naive(t), line, ref.parse_object(line) is not None) for f, n, t, line in lines]
+    assert normalized(bookings.ingest_json(spark, sf_dir).collect()) == normalized(want_raw)
+    want_rej = [(f, n, ref.reject_reason(line), line) for f, n, _, line in lines if ref.reject_reason(line)]
+    assert normalized(bookings.conform_nulls(spark, sf_dir).collect()) == normalized(want_rej)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_conform_types(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    texts = {line for _, _, _, line in _booking_lines(sf_dir) if ref.reject_reason(line) is None}
+    want = [ref.booking_event(t) for t in texts]
+    got = [tuple(r) for r in bookings.conform_types(spark, sf_dir).collect()]
+    assert normalized(got) == normalized(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_conform_keys(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    best, texts = {}, {}
+    for f, n, t, line in _booking_lines(sf_dir):
+        if ref.reject_reason(line) is not None:
+            continue
+        ev = ref.booking_event(line)
+        key = (ev[2], _naive(t), f, n)
+        texts.setdefault(ev[0], set()).add(line)
+        if ev[0] not in best or key > best[ev[0]][0]:
+            best[ev[0]] = (key, ev)
+    want = [
+        (b, ev[1], ev[2], len(texts[b]), ev[3], ev[4], ev[5], ev[6], ev[7], ev[8], ev[9], ev[10])
+        for b, (_, ev) in best.items()
+    ]
+    got = [tuple(r) for r in bookings.conform_keys(spark, sf_dir).collect()]
+    assert normalized(got) == normalized(want)
