@@ -49,11 +49,28 @@ def parse_object(line: Column) -> Column:
     """VARIANT of the line when the whole line is one JSON object, else NULL.
 
     The line is wrapped in brackets before parsing, so trailing text after a complete
-    object makes the parse fail instead of being ignored.
+    object makes the parse fail instead of being ignored.  For use on one column once;
+    :func:`with_object` parses a DataFrame's lines exactly once per row.
     """
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))), "$", "array<variant>")
+    return _object_of(F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))))
+
+
+def _object_of(wrapped: Column) -> Column:
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.get(items, 0)
-    return F.when((F.array_size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
+    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
+    return F.when((F.array_size(items) == 1) & is_object, first)
+
+
+def with_object(df: DataFrame, line: str = "line", name: str = "v") -> DataFrame:
+    """``df`` plus ``name``: the parsed object of column ``line`` (NULL unless one object).
+
+    The parse sits in a generator, so filters on fields of the object cannot be pushed
+    below it and each line is parsed once, however many fields are read from it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    parsed = df.select("*", F.explode(F.array(wrapped)).alias("__wrapped"))
+    return parsed.select(*[F.col(c) for c in df.columns], _object_of(F.col("__wrapped")).alias(name))
 
 
 def _get(v: str, path: str, kind: str) -> Column:
@@ -76,7 +93,8 @@ def _kind(v: Column) -> Column:
 
 def raw_lines(lines: DataFrame) -> DataFrame:
     """Every landed line unchanged, with ``is_object`` telling whether it is one JSON object."""
-    return lines.select(*LINE_KEYS, "landed_at", "line", parse_object(F.col("line")).isNotNull().alias("is_object"))
+    parsed = with_object(lines.select(*LINE_KEYS, "landed_at", "line"))
+    return parsed.select(*LINE_KEYS, "landed_at", "line", F.col("v").isNotNull().alias("is_object"))
 
 
 def ingest_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +104,7 @@ def ingest_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Lines with their parsed object ``v`` and the first failing check (NULL when valid)."""
-    parsed = lines.select("*", parse_object(F.col("line")).alias("v"))
+    parsed = with_object(lines)
     ref = F.trim(_get("v", "booking_ref", "string"))
     ref_is_text = F.schema_of_variant(F.try_variant_get(F.col("v"), "$.booking_ref", "variant")) == "STRING"
     ts = _get("v", "event_ts", "string")
@@ -97,7 +115,9 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         .when(~F.coalesce(ts_is_text & ts.rlike(_ISO_INSTANT) & F.try_to_timestamp(ts).isNotNull(), F.lit(False)),
               "bad_timestamp")
     )
-    return parsed.select("*", reason.alias("reason"))
+    # The reason is produced by a generator so a filter on it runs on the computed value
+    # instead of being rewritten into (and repeating) the checks.
+    return parsed.select("*", F.explode(F.array(reason)).alias("reason"))
 
 
 def conform_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,35 +126,83 @@ def conform_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason", "line")
 
 
-def _positive_id(v: str, path: str) -> Column:
-    """Positive integer from a JSON number or digit-only text, else NULL."""
-    value = F.try_variant_get(F.col(v), f"$.{path}", "variant")
-    schema = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
-    as_number = F.when(
-        schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (schema.startswith("DECIMAL") & text.rlike(r"^-?[0-9]+$")),
-        text.try_cast("decimal(38,0)"),
-    )
-    as_text = F.when((schema == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("decimal(38,0)"))
-    n = F.coalesce(as_number, as_text)
-    return F.when(n > 0, n.try_cast("bigint"))
-
-
-def _amount(v: str) -> Column:
-    value = F.try_variant_get(F.col(v), "$.fare.amount", "variant")
-    schema = F.schema_of_variant(value)
-    text = F.trim(F.try_variant_get(value, "$", "string"))
-    numeric = (schema != "STRING") | text.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$")
-    ok = schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL") | (
-        schema == "STRING"
-    )
-    amount = F.when(ok & numeric, text.try_cast("decimal(10,2)"))
-    return F.when(amount >= 0, amount)
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER_KINDS = (*_INTEGER_KINDS, "DOUBLE", "FLOAT")
+
+
+def _fields(v: str) -> list[Column]:
+    """Each field the events need, read once from the object ``v``.
+
+    Values whose JSON type matters stay VARIANT together with their kind; the rest are
+    read as text.  Keeping these as separate columns lets the typed columns reuse them
+    instead of navigating the object again for every test.
+    """
+
+    def text(path: str) -> Column:
+        return F.try_variant_get(F.col(v), f"$.{path}", "string")
+
+    def value(path: str) -> Column:
+        return F.try_variant_get(F.col(v), f"$.{path}", "variant")
+
+    return [
+        text("booking_ref").alias("_ref"),
+        text("event_type").alias("_type"),
+        text("event_ts").alias("_ts"),
+        value("customer_id").alias("_cid"),
+        text("flight.carrier").alias("_carrier"),
+        F.try_variant_get(F.col(v), "$.flight.number", "int").alias("_number"),
+        text("flight.date").alias("_date"),
+        text("flight.origin").alias("_origin"),
+        text("flight.dest").alias("_dest"),
+        value("fare.amount").alias("_amount"),
+        text("fare.currency").alias("_currency"),
+        text("channel").alias("_channel"),
+        F.array_size(F.try_variant_get(F.col(v), "$.passengers", "array<variant>")).alias("_pax"),
+    ]
+
+
+def _kinds() -> list[Column]:
+    return [
+        F.schema_of_variant(F.col("_cid")).alias("_cid_kind"),
+        F.try_variant_get(F.col("_cid"), "$", "string").alias("_cid_text"),
+        F.schema_of_variant(F.col("_amount")).alias("_amount_kind"),
+        F.trim(F.try_variant_get(F.col("_amount"), "$", "string")).alias("_amount_text"),
+    ]
 
 
-def _text(v: str, path: str, case: str) -> Column:
-    t = F.trim(_get(v, path, "string"))
-    return F.upper(t) if case == "upper" else F.lower(t)
+def _typed() -> list[Column]:
+    kind, cid = F.col("_cid_kind"), F.col("_cid_text")
+    whole = F.when(
+        kind.isin(*_INTEGER_KINDS)
+        | (kind.startswith("DECIMAL") & cid.rlike(r"^-?[0-9]+$"))
+        | ((kind == "STRING") & cid.rlike("^[0-9]+$")),
+        cid.try_cast("decimal(38,0)"),
+    )
+    akind, atext = F.col("_amount_kind"), F.col("_amount_text")
+    amount = F.when(
+        akind.isin(*_NUMBER_KINDS)
+        | akind.startswith("DECIMAL")
+        | ((akind == "STRING") & atext.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$")),
+        atext.try_cast("decimal(10,2)"),
+    )
+    currency = F.upper(F.trim("_currency"))
+    channel = F.lower(F.trim("_channel"))
+    date = F.col("_date")
+    return [
+        F.upper(F.trim("_ref")).alias("booking_ref"),
+        F.lower(F.trim("_type")).alias("event_type"),
+        F.try_to_timestamp(F.col("_ts")).alias("event_ts"),
+        F.when(whole > 0, whole.try_cast("bigint")).alias("customer_id"),
+        F.upper(F.trim("_carrier")).alias("carrier"),
+        F.col("_number").alias("flight_number"),
+        F.when(date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date, "yyyy-MM-dd")).alias("flight_date"),
+        F.upper(F.trim("_origin")).alias("origin"),
+        F.upper(F.trim("_dest")).alias("dest"),
+        F.when(amount >= 0, amount).alias("amount"),
+        F.when(currency != "", currency).alias("currency"),
+        F.when(channel != "", channel).alias("channel"),
+        F.col("_pax").alias("passengers"),
+    ]
 
 
 EVENT_COLUMNS = (
@@ -154,40 +222,23 @@ EVENT_COLUMNS = (
 )
 
 
-def event_columns(v: str = "v") -> list[Column]:
-    """Typed, standardized event columns read from the parsed object ``v``."""
-    flight_date = _get(v, "flight.date", "string")
-    currency = _text(v, "fare.currency", "upper")
-    channel = _text(v, "channel", "lower")
-    return [
-        _text(v, "booking_ref", "upper").alias("booking_ref"),
-        _text(v, "event_type", "lower").alias("event_type"),
-        F.try_to_timestamp(_get(v, "event_ts", "string")).alias("event_ts"),
-        _positive_id(v, "customer_id").alias("customer_id"),
-        _text(v, "flight.carrier", "upper").alias("carrier"),
-        _get(v, "flight.number", "int").alias("flight_number"),
-        F.when(flight_date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(flight_date, "yyyy-MM-dd")).alias(
-            "flight_date"
-        ),
-        _text(v, "flight.origin", "upper").alias("origin"),
-        _text(v, "flight.dest", "upper").alias("dest"),
-        _amount(v).alias("amount"),
-        F.when(currency != "", currency).alias("currency"),
-        F.when(channel != "", channel).alias("channel"),
-        F.expr(f"array_size(try_variant_get({v}, '$.passengers', 'array<variant>'))").alias("passengers"),
-    ]
+def typed_events(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, standardized event columns of the parsed objects in column ``v``."""
+    fields = parsed.select(*keep, F.inline(F.array(F.struct(*_fields("v")))))
+    kinds = fields.select("*", *_kinds())
+    return kinds.select(*keep, *_typed())
 
 
 def valid_events(lines: DataFrame) -> DataFrame:
     """Every landing of a valid line, typed; keeps landing columns and the line text."""
     checked = checked_lines(lines).where(F.col("reason").isNull())
-    return checked.select(*LINE_KEYS, "landed_at", "line", *event_columns("v"))
+    return typed_events(checked, keep=(*LINE_KEYS, "landed_at", "line"))
 
 
 def booking_events(lines: DataFrame) -> DataFrame:
     """One typed event per distinct valid line text."""
     valid = checked_lines(lines.dropDuplicates(["line"])).where(F.col("reason").isNull())
-    return valid.select(*event_columns("v"))
+    return typed_events(valid)
 
 
 def conform_types(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -249,7 +300,7 @@ def is_live(status: Column) -> Column:
 def booking_passengers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per passenger of each current booking, from the chosen event's array."""
     current = current_bookings(read_booking_lines(spark, sf_dir))
-    people = current.select("booking_ref", parse_object(F.col("line")).alias("v")).select(
+    people = with_object(current.select("booking_ref", "line")).select(
         "booking_ref", F.expr("try_variant_get(v, '$.passengers', 'array<variant>')").alias("pax")
     )
     exploded = people.select("booking_ref", F.posexplode("pax").alias("pos", "p"))
@@ -370,9 +421,7 @@ def late_booking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def booking_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines per (field, JSON kind) over booking lines that parse as one object."""
-    parsed = read_booking_lines(spark, sf_dir).select(parse_object(F.col("line")).alias("v")).where(
-        F.col("v").isNotNull()
-    )
+    parsed = with_object(read_booking_lines(spark, sf_dir).select("line")).where(F.col("v").isNotNull())
     kinds = F.array(
         *[
             F.struct(F.lit(f).alias("field"), _kind(F.try_variant_get(F.col("v"), f"$.{f}", "variant")).alias("kind"))
