@@ -4,12 +4,14 @@ Each period (year, quarter, month) is written to ``year=Y/quarter=Qq/month=m`` (
 unpadded) as headed CSV holding every column of the source, the partition keys included, so
 a reader that takes fields by position sees the same columns as the source table.
 
-Every folder is its own write: a filter on the period keys (pushed into the source scan),
-then an overwrite of just that folder.  There is no shuffle; each task writes its own headed
-file, so a month holding a third of all rows is still split across many tasks by the input
-splits.  Folders are written concurrently.  The overwrite replaces the folder's earlier
-files, and an empty period leaves a header-only file, so the folder holds no data rows.
-Row counts are observed during the write, without a second scan.
+Each folder is its own write: an overwrite of just that folder, so its earlier files are
+replaced and an empty period leaves a header-only file (no data rows).  There is no
+shuffle; each task writes its own headed file, so a month holding a third of all rows is
+still split across many tasks.  Row counts are observed during the write.
+
+Exporting several periods reads the source once: the selected rows are first written to a
+Parquet staging area partitioned by period (one scan, no shuffle), then each folder's write
+reads only its own staged partition.  Folders are written concurrently.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import remove_own_folder, run_folder
 from tarmac.sources.csv_format import LAKE_FORMAT, CsvFormat, csv_writer
 
 
@@ -88,29 +91,65 @@ def export_period(
 def export_periods(
     source: DataFrame,
     lake_root: str,
-    periods: list[Period],
+    periods: list[Period] | None,
     fmt: CsvFormat = LAKE_FORMAT,
     keys: tuple[str, str, str] = ("year", "quarter", "month"),
-    max_parallel: int = 8,
+    max_parallel: int = 16,
 ) -> list[ExportResult]:
-    """Export several periods, each replacing only its own folder."""
-    distinct = sorted(set(periods))
-    if not distinct:
-        return []
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(distinct)))) as pool:
-        return list(pool.map(lambda p: export_period(source, lake_root, p, fmt, keys), distinct))
+    """Export several periods, each replacing only its own folder; ``None`` means all present.
 
-
-def periods_present(source: DataFrame, keys: tuple[str, str, str] = ("year", "quarter", "month")) -> list[Period]:
-    """Distinct non-null period keys of ``source``; bounded by the calendar, not by rows."""
+    The source is scanned once into a staging folder under the session's workspace; the
+    folder is made by this call and removed when the export is done.
+    """
+    spark = source.sparkSession
+    staging = run_folder(spark, "export-staging")
     y, q, m = keys
-    rows = (
-        source.select(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int"))
-        .where(F.col(y).isNotNull() & F.col(q).isNotNull() & F.col(m).isNotNull())
-        .distinct()
-        .collect()
-    )
-    return sorted(Period(int(r[0]), int(r[1]), int(r[2])) for r in rows)
+    tagged = source.select("*", F.col(y).alias(_SY), F.col(q).alias(_SQ), F.col(m).alias(_SM))
+    if periods is not None:
+        wanted = sorted(set(periods))
+        if not wanted:
+            return []
+        tagged = tagged.where(
+            F.col(y).isin(sorted({p.year for p in wanted}))
+            & F.col(q).isin(sorted({p.quarter for p in wanted}))
+            & F.col(m).isin(sorted({p.month for p in wanted}))
+            & F.struct(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int")).isin(
+                [F.struct(F.lit(p.year), F.lit(p.quarter), F.lit(p.month)) for p in wanted]
+            )
+        )
+    tagged.write.partitionBy(_SY, _SQ, _SM).mode("errorifexists").parquet(staging)
+    staged = spark.read.parquet(staging)
+    if periods is None:
+        wanted = _staged_periods(staged)
+
+    def one(period: Period) -> ExportResult:
+        rows = staged.where(
+            (F.col(_SY) == period.year) & (F.col(_SQ) == period.quarter) & (F.col(_SM) == period.month)
+        ).select(*source.columns)
+        return export_period(rows, lake_root, period, fmt, keys)
+
+    try:
+        if not wanted:
+            return []
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(wanted)))) as pool:
+            return list(pool.map(one, wanted))
+    finally:
+        remove_own_folder(spark, staging)
+
+
+_SY, _SQ, _SM = "__period_year", "__period_quarter", "__period_month"
+
+
+def _staged_periods(staged: DataFrame) -> list[Period]:
+    """Periods present in the staging area, read from its partition folder names."""
+    found = set()
+    for path in staged.inputFiles():
+        parts = dict(seg.split("=", 1) for seg in path.split("/") if seg.startswith("__period_") and "=" in seg)
+        try:
+            found.add(Period(int(parts[_SY]), int(parts[_SQ]), int(parts[_SM])))
+        except (KeyError, ValueError):
+            continue
+    return sorted(found)
 
 
 def results_frame(spark: SparkSession, results: list[ExportResult], folder_prefix: str = "") -> DataFrame:

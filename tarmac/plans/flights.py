@@ -30,7 +30,6 @@ from tarmac.operators.export import (
     Period,
     export_period,
     export_periods,
-    periods_present,
     results_frame,
     run_requests,
     validate_requests,
@@ -153,7 +152,7 @@ def unload_all_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export every (year, quarter, month) present in the table, one folder each."""
     src = read_source(spark, sf_dir)
     root = f"{new_stage(spark, 'unload-all')}/{LAKE_NAME}"
-    results = export_periods(src, root, periods_present(src))
+    results = export_periods(src, root, None)
     return results_frame(spark, results, LAKE_NAME)
 
 

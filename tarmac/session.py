@@ -82,3 +82,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` as Spark reports it in file metadata."""
     fs, hpath = _path(spark, path)
     return fs.makeQualified(hpath).toString()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job created itself during this run.
+
+    Only for folders made by :func:`run_folder` in the same run; never pass a path that
+    came from a caller, a setting or the data.
+    """
+    fs, hpath = _path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
