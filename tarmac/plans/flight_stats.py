@@ -205,3 +205,35 @@ SELECT * FROM (
 ) UNPIVOT ("rows" FOR reason IN (year_mismatch, quarter_mismatch, month_mismatch, day_mismatch,
                                weekday_mismatch))
 """
+
+
+def carrier_activity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flights per carrier and month dated outside the carrier's active period, or by unknown carriers.
+
+    Flights are first counted per carrier and day (a bounded number of groups), then
+    compared with the carriers lookup, then rolled up to months.
+    """
+    src = read_source(spark, sf_dir)
+    per_day = src.groupBy("op_carrier", "fl_date").agg(F.count(F.lit(1)).alias("flights"))
+    carriers = read_source(spark, sf_dir, "carriers").select(
+        F.col("carrier_code").alias("op_carrier"), "active_from", "active_to"
+    )
+    joined = per_day.join(carriers, "op_carrier", "left")
+    outside = (F.col("fl_date") < F.col("active_from")) | (F.col("fl_date") > F.col("active_to"))
+    return joined.groupBy(
+        "op_carrier", F.year("fl_date").alias("year"), F.month("fl_date").alias("month")
+    ).agg(
+        F.sum("flights").cast("bigint").alias("flights"),
+        F.coalesce(F.sum(F.when(outside, F.col("flights"))), F.lit(0)).cast("bigint").alias("outside_active"),
+        F.max(F.col("active_from").isNull()).alias("unknown_carrier"),
+    )
+
+
+CARRIER_ACTIVITY_CHECK_SQL = """
+SELECT f.op_carrier, CAST(year(f.fl_date) AS INTEGER) AS year, CAST(month(f.fl_date) AS INTEGER) AS month,
+       COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE f.fl_date < c.active_from OR f.fl_date > c.active_to) AS outside_active,
+       bool_or(c.active_from IS NULL) AS unknown_carrier
+FROM ontime_reporting f LEFT JOIN carriers c ON c.carrier_code = f.op_carrier
+GROUP BY f.op_carrier, year(f.fl_date), month(f.fl_date)
+"""

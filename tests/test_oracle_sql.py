@@ -42,6 +42,7 @@ CASES = {
     ),
     "source_duplicate_report": (flight_stats.source_duplicate_report, flight_stats.SOURCE_DUPLICATE_REPORT_SQL),
     "top_cancel_origins": (flight_stats.top_cancel_origins, flight_stats.TOP_CANCEL_ORIGINS_SQL),
+    "carrier_activity_check": (flight_stats.carrier_activity_check, flight_stats.CARRIER_ACTIVITY_CHECK_SQL),
     "calendar_consistency_check": (
         flight_stats.calendar_consistency_check,
         flight_stats.CALENDAR_CONSISTENCY_CHECK_SQL,
