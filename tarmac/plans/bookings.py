@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import materialize
+
 LINE_KEYS = ("file_name", "line_no")
 
 # Paths whose JSON kind the field profile reports, in the order they are listed.
@@ -378,8 +380,12 @@ def flight_matches(current: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def booking_flight_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each live booking matched to its operated flight record."""
-    current = current_bookings(read_booking_lines(spark, sf_dir))
+    """Each live booking matched to its operated flight record.
+
+    The current bookings feed both the flight filter and the final join, so they are
+    computed once and stored.
+    """
+    current = materialize(spark, current_bookings(read_booking_lines(spark, sf_dir)), "current-bookings")
     flights = spark.read.parquet(f"{sf_dir.rstrip('/')}/ontime_reporting.parquet")
     return flight_matches(current, flights)
 

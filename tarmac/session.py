@@ -93,3 +93,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def materialize(spark: SparkSession, df, purpose: str):
+    """Write ``df`` once to a fresh workspace folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: the branches then read
+    the stored rows instead of recomputing them, and the lineage is cut at that point.
+    """
+    folder = f"{run_folder(spark, purpose)}/data"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
