@@ -42,19 +42,19 @@ def iso_date_sql(x: str) -> str:
     return f"(CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({t}, 'yyyy-MM-dd') END)"
 
 
-def strict_int_sql(x: str, context: str) -> str:
-    """Integer from digit-only text; anything else raises an error quoting ``context``."""
+def strict_int_sql(x: str, context: str, pattern: str = "^[0-9]+$") -> str:
+    """Integer from text matching ``pattern`` (digits only by default); anything else raises."""
     return (
-        f"(CASE WHEN {x} RLIKE '^[0-9]+$' THEN CAST({x} AS INT) "
+        f"(CASE WHEN {x} RLIKE '{pattern}' THEN CAST({x} AS INT) "
         f"ELSE raise_error(concat('malformed integer key in ', coalesce({context}, 'NULL'))) END)"
     )
 
 
-def strict_text_sql(x: str, context: str) -> str:
-    """Non-empty text; empty or NULL raises an error quoting ``context``."""
+def strict_text_sql(x: str, context: str, pattern: str = "^.+$") -> str:
+    """Text matching ``pattern`` (non-empty by default); anything else raises."""
     return (
-        f"(CASE WHEN {x} <> '' THEN {x} "
-        f"ELSE raise_error(concat('missing key in ', coalesce({context}, 'NULL'))) END)"
+        f"(CASE WHEN {x} RLIKE '{pattern}' THEN {x} "
+        f"ELSE raise_error(concat('malformed key in ', coalesce({context}, 'NULL'))) END)"
     )
 
 

@@ -59,12 +59,13 @@ class PathKeyColumn:
     name: str
     key: str
     type: str  # "int" or "string"
+    pattern: str | None = None  # allowed values (a regular expression); a mismatch raises
 
     def sql(self, fmt: CsvFormat) -> str:
         raw = path_key_sql(FILE_PATH, self.key)
         if self.type == "int":
-            return f"{strict_int_sql(raw, FILE_PATH)} AS {self.name}"
-        return f"{strict_text_sql(raw, FILE_PATH)} AS {self.name}"
+            return f"{strict_int_sql(raw, FILE_PATH, self.pattern or '^[0-9]+$')} AS {self.name}"
+        return f"{strict_text_sql(raw, FILE_PATH, self.pattern or '^.+$')} AS {self.name}"
 
 
 @dataclass(frozen=True)

@@ -76,19 +76,21 @@ def flat_table(lake_root: str) -> ExternalTable:
     return ExternalTable(lake_root, tuple(_payload(n) for n in _COLUMN_ORDER))
 
 
+# Folder keys of the lake layout, with the values a valid folder may carry.
+YEAR_KEY = PathKeyColumn("year", "year", "int", "^[0-9]{4}$")
+QUARTER_KEY = PathKeyColumn("quarter", "quarter", "string", "^Q[1-4]$")
+MONTH_KEY = PathKeyColumn("month", "month", "int", "^([1-9]|1[0-2])$")
+
+
 def coarse_table(lake_root: str) -> ExternalTable:
     """Year and quarter (text such as ``Q1``) from the folder path, the rest from the payload."""
-    path = {"year": PathKeyColumn("year", "year", "int"), "quarter": PathKeyColumn("quarter", "quarter", "string")}
+    path = {"year": YEAR_KEY, "quarter": QUARTER_KEY}
     return ExternalTable(lake_root, tuple(path.get(n) or _payload(n) for n in _COLUMN_ORDER))
 
 
 def fine_table(lake_root: str) -> ExternalTable:
     """Year, quarter and month from the folder path, the rest from the payload."""
-    path = {
-        "year": PathKeyColumn("year", "year", "int"),
-        "quarter": PathKeyColumn("quarter", "quarter", "string"),
-        "month": PathKeyColumn("month", "month", "int"),
-    }
+    path = {"year": YEAR_KEY, "quarter": QUARTER_KEY, "month": MONTH_KEY}
     return ExternalTable(lake_root, tuple(path.get(n) or _payload(n) for n in _COLUMN_ORDER))
 
 

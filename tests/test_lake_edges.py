@@ -77,6 +77,15 @@ def test_stray_file_fails_path_tables_but_not_flat(spark, lake):
         flights.fine_table(lake).load(spark).where("year = 2019").count()
 
 
+@pytest.mark.parametrize("folder", ["year=2019/quarter=Q5/month=2", "year=2019/quarter=Q1/month=13",
+                                    "year=19/quarter=Q1/month=2", "year=2019/quarter=Q1"])
+def test_invalid_folder_values_fail_the_fine_table(spark, lake, folder):
+    _write(f"{lake}/year=2019/quarter=Q1/month=2/a.csv", [_row(2019, 1, 2)])
+    _write(f"{lake}/{folder}/b.csv", [_row(2019, 1, 2)])
+    with pytest.raises(Exception, match="malformed"):
+        flights.fine_table(lake).load(spark).collect()
+
+
 def test_root_below_a_key_like_folder(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fiscal_year=7/year=1999/lake"
     _write(f"{root}/year=2019/quarter=Q1/month=2/a.csv", [_row(2019, 1, 2)])
