@@ -9,9 +9,11 @@ replaced and an empty period leaves a header-only file (no data rows).  There is
 shuffle; each task writes its own headed file, so a month holding a third of all rows is
 still split across many tasks.  Row counts are observed during the write.
 
-Exporting several periods reads the source once: the selected rows are first written to a
-Parquet staging area partitioned by period (one scan, no shuffle), then each folder's write
-reads only its own staged partition.  Folders are written concurrently.
+Exporting several periods of a large source reads it once: the selected rows are first
+written to a Parquet staging area partitioned by period (one scan, no shuffle), then each
+folder's write reads only its own staged partition.  When Spark's size estimate of the
+source times the number of folders is small, each folder's write filters the source
+directly instead (the filter is pushed into the scan).  Folders are written concurrently.
 """
 
 from __future__ import annotations
@@ -95,48 +97,60 @@ def export_periods(
     fmt: CsvFormat = LAKE_FORMAT,
     keys: tuple[str, str, str] = ("year", "quarter", "month"),
     max_parallel: int = 16,
+    rescan_budget_bytes: int = 1 << 30,
 ) -> list[ExportResult]:
     """Export several periods, each replacing only its own folder; ``None`` means all present.
 
-    The source is scanned once into a staging folder under the session's workspace; the
-    folder is made by this call and removed when the export is done.
+    When the source's estimated size times the number of folders is within
+    ``rescan_budget_bytes``, each folder's write filters the source directly.  A larger
+    source is scanned once into a staging folder under the session's workspace, which this
+    call makes and removes when the export is done.
     """
     spark = source.sparkSession
+    size = _estimated_bytes(source)
+    if periods is None and size * 64 <= rescan_budget_bytes:
+        periods = periods_present(source, keys)
+    if periods is not None:
+        periods = sorted(set(periods))
+        if not periods:
+            return []
+        if size * len(periods) <= rescan_budget_bytes:
+            return _in_parallel(lambda p: export_period(source, lake_root, p, fmt, keys), periods, max_parallel)
     staging = run_folder(spark, "export-staging")
     y, q, m = keys
     tagged = source.select("*", F.col(y).alias(_SY), F.col(q).alias(_SQ), F.col(m).alias(_SM))
     if periods is not None:
-        wanted = sorted(set(periods))
-        if not wanted:
-            return []
         tagged = tagged.where(
-            F.col(y).isin(sorted({p.year for p in wanted}))
-            & F.col(q).isin(sorted({p.quarter for p in wanted}))
-            & F.col(m).isin(sorted({p.month for p in wanted}))
+            F.col(y).isin(sorted({p.year for p in periods}))
+            & F.col(q).isin(sorted({p.quarter for p in periods}))
+            & F.col(m).isin(sorted({p.month for p in periods}))
             & F.struct(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int")).isin(
-                [F.struct(F.lit(p.year), F.lit(p.quarter), F.lit(p.month)) for p in wanted]
+                [F.struct(F.lit(p.year), F.lit(p.quarter), F.lit(p.month)) for p in periods]
             )
         )
-    tagged.write.partitionBy(_SY, _SQ, _SM).mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if periods is None:
-        wanted = _staged_periods(staged)
+    try:
+        tagged.write.partitionBy(_SY, _SQ, _SM).mode("errorifexists").parquet(staging)
+        staged = spark.read.parquet(staging)
+        wanted = periods if periods is not None else _staged_periods(staged)
 
-    def one(period: Period) -> ExportResult:
-        rows = staged.where(
-            (F.col(_SY) == period.year) & (F.col(_SQ) == period.quarter) & (F.col(_SM) == period.month)
-        ).select(*source.columns)
-        return export_period(rows, lake_root, period, fmt, keys)
+        def one(period: Period) -> ExportResult:
+            rows = staged.where(
+                (F.col(_SY) == period.year) & (F.col(_SQ) == period.quarter) & (F.col(_SM) == period.month)
+            ).select(*source.columns)
+            return export_period(rows, lake_root, period, fmt, keys)
 
-    try:
-        if not wanted:
-            return []
-        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(wanted)))) as pool:
-            return list(pool.map(one, wanted))
+        return _in_parallel(one, wanted, max_parallel)
     finally:
         remove_own_folder(spark, staging)
 
 
+def _in_parallel(job, periods: list[Period], max_parallel: int) -> list[ExportResult]:
+    if not periods:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(periods)))) as pool:
+        return list(pool.map(job, periods))
+
+
 _SY, _SQ, _SM = "__period_year", "__period_quarter", "__period_month"
 
 
@@ -152,6 +166,24 @@ def _staged_periods(staged: DataFrame) -> list[Period]:
     return sorted(found)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def periods_present(source: DataFrame, keys: tuple[str, str, str] = ("year", "quarter", "month")) -> list[Period]:
+    """Distinct non-null period keys of ``source``; bounded by the calendar, not by rows."""
+    y, q, m = keys
+    rows = (
+        source.select(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int"))
+        .where(F.col(y).isNotNull() & F.col(q).isNotNull() & F.col(m).isNotNull())
+        .distinct()
+        .collect()
+    )
+    return sorted(Period(int(r[0]), int(r[1]), int(r[2])) for r in rows)
+
+
 def results_frame(spark: SparkSession, results: list[ExportResult], folder_prefix: str = "") -> DataFrame:
     """One row per exported folder: folder, year, quarter label, month, rows written."""
     prefix = folder_prefix.rstrip("/") + "/" if folder_prefix else ""

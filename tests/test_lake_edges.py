@@ -114,14 +114,26 @@ def test_overwrite_replaces_and_empty_export_clears(spark, sf_small, lake):
     assert os.path.isdir(f"{lake}/{feb.folder}")
 
 
-def test_multi_period_export_counts(spark, sf_small, lake):
+@pytest.mark.parametrize("budget", [0, 1 << 40])
+def test_multi_period_export_counts(spark, sf_small, lake, budget):
     source = flights.read_source(spark, sf_small)
     periods = [Period(2019, 1, 1), Period(2019, 1, 2), Period(2030, 1, 1)]
-    results = {r.period: r.rows_written for r in export_periods(source, lake, periods)}
+    results = {r.period: r.rows_written for r in export_periods(source, lake, periods, rescan_budget_bytes=budget)}
     for p in periods:
         want = source.where((F.col("year") == p.year) & (F.col("quarter") == p.quarter) & (F.col("month") == p.month))
         assert results[p] == want.count()
     assert not any(name.startswith("_") for name in os.listdir(lake))
+    assert sorted(map(tuple, flights.flat_table(lake).load(spark).groupBy("month").count().collect())) == sorted(
+        (p.month, n) for p, n in results.items() if n
+    )
+
+
+@pytest.mark.parametrize("budget", [0, 1 << 40])
+def test_all_present_periods_exported(spark, sf_small, lake, budget):
+    source = flights.read_source(spark, sf_small)
+    results = export_periods(source, lake, None, rescan_budget_bytes=budget)
+    assert sum(r.rows_written for r in results) == source.count()
+    assert len(results) == source.select("year", "quarter", "month").distinct().count()
 
 
 def test_plain_and_gzip_files_read_together(spark, lake):
