@@ -81,8 +81,3 @@ def iso_date(x: str) -> Column:
     """Column form of :func:`iso_date_sql`."""
     return F.expr(iso_date_sql(x))
 
-
-def relative_to(path: Column, root_uri: str) -> Column:
-    """``path`` with the ``root_uri`` prefix (and the following slash) removed."""
-    root = root_uri.rstrip("/") + "/"
-    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)

@@ -18,7 +18,6 @@ directly instead (the filter is pushed into the scan).  Folders are written conc
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -277,6 +276,3 @@ def run_requests(
         out.append((row["request_id"], "exported", f"{row['folder'].strip()}/{period.folder}", result.rows_written))
     return spark.createDataFrame(out, REQUEST_RESULT_SCHEMA)
 
-
-def is_safe_folder_name(name: str) -> bool:
-    return bool(re.match(_FOLDER_NAME, name or ""))
