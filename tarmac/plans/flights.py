@@ -507,6 +507,19 @@ def layered_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source table read by its raw-layer name, every column in table order."""
+    modeled.ensure_layers(spark)
+    modeled.publish_parquet(spark, "raw.ontime_reporting", f"{sf_dir.rstrip('/')}/ontime_reporting.parquet")
+    return spark.table("raw.ontime_reporting")
+
+
+def count_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of a freshly exported lake, counted through the flat lake table."""
+    lake = backfill(spark, sf_dir, "count-rows")
+    return lake.table("flat").load(spark).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 # Statements of the lake jobs' results over the source table --------------------------
 # The lake round-trips the source's backfill months, so each lake job equals a query on
 # ``ontime_reporting`` itself.
@@ -568,6 +581,10 @@ LEFT JOIN (SELECT year, quarter, month, COUNT(*) AS n FROM ontime_reporting GROU
 
 CSV_UNLOAD_SQL = "SELECT * FROM airports"
 
+TABLE_SCAN_SQL = "SELECT * FROM ontime_reporting"
+
+COUNT_ROWS_SQL = f"SELECT COUNT(*) AS n_rows FROM {_BACKFILL_ROWS}"
+
 EXTERNAL_TABLE_FLAT_SQL = f"""
 SELECT year, quarter, month, day_of_month, day_of_week, fl_date, op_carrier, origin, dest,
        CAST(arr_delay AS INTEGER) AS arr_delay, CAST(cancelled AS INTEGER) AS cancelled

@@ -16,6 +16,8 @@ CASES = {
     "unload_requests": (flights.unload_requests, flights.UNLOAD_REQUESTS_SQL),
     "partition_path_label": (flights.partition_path_label, flights.PARTITION_PATH_LABEL_SQL),
     "csv_unload": (flights.csv_unload, flights.CSV_UNLOAD_SQL),
+    "table_scan": (flights.table_scan, flights.TABLE_SCAN_SQL),
+    "count_rows": (flights.count_rows, flights.COUNT_ROWS_SQL),
     "external_table_flat": (flights.external_table_flat, flights.EXTERNAL_TABLE_FLAT_SQL),
     "external_table_coarse": (flights.external_table_coarse, flights.EXTERNAL_TABLE_COARSE_SQL),
     "external_table_fine": (flights.external_table_fine, flights.EXTERNAL_TABLE_FINE_SQL),
@@ -52,6 +54,10 @@ CASES = {
 ORDERED = {"grouped_avg_delay", "market_materialized_avg"}
 
 
+def test_table_scan_keeps_column_order(spark, sf_small):
+    assert flights.table_scan(spark, sf_small).columns == flights.read_source(spark, sf_small).columns
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_root, folder, name):
