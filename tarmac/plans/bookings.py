@@ -260,7 +260,7 @@ CURRENT_COLUMNS = (
 )
 
 
-CONTRACT_COLUMNS = ("booking_ref", "status", "last_event_ts", "events", *CURRENT_COLUMNS)
+BOOKING_STATE_COLUMNS = ("booking_ref", "status", "last_event_ts", "events", *CURRENT_COLUMNS)
 
 
 def current_bookings(lines: DataFrame) -> DataFrame:
@@ -291,7 +291,7 @@ def current_bookings(lines: DataFrame) -> DataFrame:
 
 def conform_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per booking reference (case and surrounding spaces ignored)."""
-    return current_bookings(read_booking_lines(spark, sf_dir)).select(*CONTRACT_COLUMNS)
+    return current_bookings(read_booking_lines(spark, sf_dir)).select(*BOOKING_STATE_COLUMNS)
 
 
 def is_live(status: Column) -> Column:

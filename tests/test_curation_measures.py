@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-import reference as ref
+import plain_rules as ref
 from oracle import duck, normalized
 from tarmac.plans import bookings, flight_stats, members
 

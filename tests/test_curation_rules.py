@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-import reference as ref
+import plain_rules as ref
 from oracle import duck, normalized
 from tarmac.plans import bookings, members
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reference import split_csv_line
+from plain_rules import split_csv_line
 from tarmac.functions.casts import iso_date_sql, lenient_int_sql, path_key_sql, strict_int_sql
 from tarmac.sources.landed_csv import split_line
 
