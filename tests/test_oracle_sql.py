@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tarmac.plans import flight_stats, flights
+from tarmac.plans import flight_stats, flights, members
 
 CASES = {
     "unload_month": (flights.unload_month, flights.UNLOAD_MONTH_SQL),
@@ -49,6 +49,14 @@ CASES = {
         flight_stats.calendar_consistency_check,
         flight_stats.CALENDAR_CONSISTENCY_CHECK_SQL,
     ),
+    "csv_file_format": (members.csv_file_format, members.CSV_FILE_FORMAT_SQL),
+    "csv_null_tokens": (members.csv_null_tokens, members.CSV_NULL_TOKENS_SQL),
+    "csv_ragged_rows": (members.csv_ragged_rows, members.CSV_RAGGED_ROWS_SQL),
+    "try_cast_int": (members.try_cast_int, members.TRY_CAST_INT_SQL),
+    "try_cast_date": (members.try_cast_date, members.TRY_CAST_DATE_SQL),
+    "member_upsert": (members.member_upsert, members.MEMBER_UPSERT_SQL),
+    "model_dimension": (members.model_dimension, members.MODEL_DIMENSION_SQL),
+    "member_tier_counts": (members.member_tier_counts, members.MEMBER_TIER_COUNTS_SQL),
 }
 
 ORDERED = {"grouped_avg_delay", "market_materialized_avg"}
