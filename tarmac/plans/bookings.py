@@ -439,3 +439,159 @@ def booking_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("k.field", "k.kind")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+# Statements of the booking jobs' results in plain SQL over ``booking_json`` ---------------
+
+_ISO_INSTANT_SQL = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})"
+
+
+def _js(path: str) -> str:
+    return f"json_extract_string(j, '$.{path}')"
+
+
+def _jt(path: str) -> str:
+    return f"json_type(j, '$.{path}')"
+
+
+BOOKING_LINES_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, landed_at, line,
+         COALESCE(json_valid(line), FALSE) AND COALESCE(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', FALSE)
+           AS is_object
+  FROM booking_json
+), checked AS (
+  SELECT *, CASE WHEN is_object THEN line END AS j FROM lines
+), reasons AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN 'malformed'
+         WHEN NOT COALESCE({_jt('booking_ref')} = 'VARCHAR' AND trim({_js('booking_ref')}) <> '', FALSE)
+           THEN 'missing_key'
+         WHEN NOT COALESCE({_jt('event_ts')} = 'VARCHAR'
+                           AND regexp_full_match({_js('event_ts')}, '{_ISO_INSTANT_SQL}')
+                           AND TRY_CAST({_js('event_ts')} AS TIMESTAMPTZ) IS NOT NULL, FALSE)
+           THEN 'bad_timestamp'
+    END AS reason
+  FROM checked
+), events AS (
+  SELECT file_name, line_no, landed_at, line,
+    upper(trim({_js('booking_ref')})) AS booking_ref,
+    lower(trim({_js('event_type')})) AS event_type,
+    TRY_CAST({_js('event_ts')} AS TIMESTAMPTZ) AS event_ts,
+    CASE WHEN ({_jt('customer_id')} IN ('UBIGINT', 'BIGINT')
+               OR ({_jt('customer_id')} = 'VARCHAR' AND regexp_full_match({_js('customer_id')}, '[0-9]+')))
+              AND TRY_CAST({_js('customer_id')} AS DECIMAL(38,0)) > 0
+         THEN TRY_CAST(TRY_CAST({_js('customer_id')} AS DECIMAL(38,0)) AS BIGINT) END AS customer_id,
+    upper(trim({_js('flight.carrier')})) AS carrier,
+    TRY_CAST({_js('flight.number')} AS INTEGER) AS flight_number,
+    CASE WHEN regexp_full_match({_js('flight.date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST({_js('flight.date')} AS DATE) END AS flight_date,
+    upper(trim({_js('flight.origin')})) AS origin,
+    upper(trim({_js('flight.dest')})) AS dest,
+    CASE WHEN ({_jt('fare.amount')} IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+               OR ({_jt('fare.amount')} = 'VARCHAR'
+                   AND regexp_full_match(trim({_js('fare.amount')}), '[+-]?[0-9]+([.][0-9]+)?')))
+              AND TRY_CAST(trim({_js('fare.amount')}) AS DECIMAL(10,2)) >= 0
+         THEN TRY_CAST(trim({_js('fare.amount')}) AS DECIMAL(10,2)) END AS amount,
+    nullif(upper(trim({_js('fare.currency')})), '') AS currency,
+    nullif(lower(trim({_js('channel')})), '') AS channel,
+    CASE WHEN {_jt('passengers')} = 'ARRAY' THEN CAST(json_array_length(j, '$.passengers') AS INTEGER) END
+      AS passengers
+  FROM reasons WHERE reason IS NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY booking_ref
+                               ORDER BY event_ts DESC, landed_at DESC, file_name DESC, line_no DESC) AS pick,
+         COUNT(DISTINCT line) OVER (PARTITION BY booking_ref) AS events
+  FROM events
+), current_bookings AS (
+  SELECT booking_ref, event_type AS status, event_ts AS last_event_ts, events, customer_id, carrier,
+         flight_number, flight_date, origin, dest, amount, currency, passengers, line
+  FROM ranked WHERE pick = 1
+)
+"""
+
+INGEST_JSON_SQL = BOOKING_LINES_SQL + "SELECT file_name, line_no, landed_at, line, is_object FROM lines"
+
+CONFORM_NULLS_SQL = BOOKING_LINES_SQL + (
+    "SELECT file_name, line_no, reason, line FROM reasons WHERE reason IS NOT NULL"
+)
+
+CONFORM_TYPES_SQL = BOOKING_LINES_SQL + f"""
+SELECT DISTINCT ON (line) {", ".join(EVENT_COLUMNS)} FROM events
+"""
+
+CONFORM_KEYS_SQL = BOOKING_LINES_SQL + (
+    "SELECT booking_ref, status, last_event_ts, events, customer_id, carrier, flight_number, flight_date, "
+    "origin, dest, amount, currency FROM current_bookings"
+)
+
+LATE_BOOKING_LINES_SQL = BOOKING_LINES_SQL + """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(event_ts) > 86400000000) AS late_lines,
+       MAX((epoch_us(landed_at) - epoch_us(event_ts)) / 3600000000.0) AS max_lag_hours
+FROM events GROUP BY 1
+"""
+
+MODEL_KPIS_SQL = BOOKING_LINES_SQL + """
+SELECT CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month, origin, dest,
+       COUNT(*) FILTER (WHERE COALESCE(status, '') <> 'cancelled') AS bookings,
+       COUNT(*) FILTER (WHERE COALESCE(status, '') = 'cancelled') AS cancelled_bookings,
+       CAST(COALESCE(SUM(COALESCE(passengers, 0)) FILTER (WHERE COALESCE(status, '') <> 'cancelled'), 0) AS BIGINT)
+         AS passengers,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE COALESCE(status, '') <> 'cancelled' AND currency = 'USD'), 0)
+            AS DECIMAL(20,2)) AS revenue_usd
+FROM current_bookings
+WHERE flight_date IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+BOOKING_FIELD_PROFILE_SQL = BOOKING_LINES_SQL + " UNION ALL ".join(
+    f"""SELECT '{field}' AS field,
+       CASE json_type(j, '$.{field}') WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+            ELSE CASE WHEN json_type(j, '$.{field}') IS NULL THEN 'missing' ELSE 'number' END END AS kind,
+       COUNT(*) AS lines
+FROM checked WHERE is_object GROUP BY 1, 2"""
+    for field in PROFILE_FIELDS
+)
+
+BOOKING_PASSENGERS_SQL = BOOKING_LINES_SQL + """
+SELECT b.booking_ref, CAST(i + 1 AS INTEGER) AS position,
+       trim(json_extract_string(b.line, '$.passengers[' || i || '].first')) AS first_name,
+       trim(json_extract_string(b.line, '$.passengers[' || i || '].last')) AS last_name,
+       upper(trim(json_extract_string(b.line, '$.passengers[' || i || '].type'))) AS pax_type
+FROM current_bookings b, range(0, COALESCE(b.passengers, 0)) r(i)
+"""
+
+BOOKING_FLIGHT_MATCH_SQL = BOOKING_LINES_SQL + """
+, flights AS (
+  SELECT op_carrier, op_carrier_fl_num, fl_date, origin, dest, COUNT(*) AS flight_rows,
+         MIN(arr_delay) AS arr_delay, MIN(cancelled) AS cancelled
+  FROM (SELECT DISTINCT * FROM ontime_reporting)
+  GROUP BY op_carrier, op_carrier_fl_num, fl_date, origin, dest
+)
+SELECT b.booking_ref, COALESCE(f.flight_rows, 0) AS flight_rows,
+       CASE WHEN f.flight_rows = 1 THEN CAST(f.arr_delay AS INTEGER) END AS arr_delay,
+       CASE WHEN f.flight_rows = 1 THEN CAST(f.cancelled AS INTEGER) END AS cancelled
+FROM current_bookings b
+LEFT JOIN flights f ON f.op_carrier = b.carrier AND f.op_carrier_fl_num = b.flight_number
+  AND f.fl_date = b.flight_date AND f.origin = b.origin AND f.dest = b.dest
+WHERE COALESCE(b.status, '') <> 'cancelled'
+"""
+
+
+def _member_booking_activity_sql() -> str:
+    from tarmac.plans.members import current_members_ctes
+
+    return BOOKING_LINES_SQL + ", " + current_members_ctes() + """
+, per_customer AS (
+  SELECT customer_id, COUNT(*) FILTER (WHERE COALESCE(status, '') <> 'cancelled') AS bookings,
+         MAX(last_event_ts) AS last_activity
+  FROM current_bookings WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT m.member_id, m.tier, COALESCE(p.bookings, 0) AS bookings, p.last_activity
+FROM current_members m LEFT JOIN per_customer p ON p.customer_id = m.member_id
+"""
+
+
+MEMBER_BOOKING_ACTIVITY_SQL = _member_booking_activity_sql()

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tarmac.plans import flight_stats, flights, members
+from tarmac.plans import bookings, documents, flight_stats, flights, members
 
 CASES = {
     "unload_month": (flights.unload_month, flights.UNLOAD_MONTH_SQL),
@@ -57,6 +57,17 @@ CASES = {
     "member_upsert": (members.member_upsert, members.MEMBER_UPSERT_SQL),
     "model_dimension": (members.model_dimension, members.MODEL_DIMENSION_SQL),
     "member_tier_counts": (members.member_tier_counts, members.MEMBER_TIER_COUNTS_SQL),
+    "ingest_json": (bookings.ingest_json, bookings.INGEST_JSON_SQL),
+    "conform_nulls": (bookings.conform_nulls, bookings.CONFORM_NULLS_SQL),
+    "conform_types": (bookings.conform_types, bookings.CONFORM_TYPES_SQL),
+    "conform_keys": (bookings.conform_keys, bookings.CONFORM_KEYS_SQL),
+    "late_booking_lines": (bookings.late_booking_lines, bookings.LATE_BOOKING_LINES_SQL),
+    "model_kpis": (bookings.model_kpis, bookings.MODEL_KPIS_SQL),
+    "booking_field_profile": (bookings.booking_field_profile, bookings.BOOKING_FIELD_PROFILE_SQL),
+    "booking_passengers": (bookings.booking_passengers, bookings.BOOKING_PASSENGERS_SQL),
+    "booking_flight_match": (bookings.booking_flight_match, bookings.BOOKING_FLIGHT_MATCH_SQL),
+    "member_booking_activity": (bookings.member_booking_activity, bookings.MEMBER_BOOKING_ACTIVITY_SQL),
+    "directory_table": (documents.directory_table, documents.DIRECTORY_TABLE_SQL),
 }
 
 ORDERED = {"grouped_avg_delay", "market_materialized_avg"}
