@@ -117,16 +117,8 @@ def export_periods(
             return _in_parallel(lambda p: export_period(source, lake_root, p, fmt, keys), periods, max_parallel)
     staging = run_folder(spark, "export-staging")
     y, q, m = keys
-    tagged = source.select("*", F.col(y).alias(_SY), F.col(q).alias(_SQ), F.col(m).alias(_SM))
-    if periods is not None:
-        tagged = tagged.where(
-            F.col(y).isin(sorted({p.year for p in periods}))
-            & F.col(q).isin(sorted({p.quarter for p in periods}))
-            & F.col(m).isin(sorted({p.month for p in periods}))
-            & F.struct(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int")).isin(
-                [F.struct(F.lit(p.year), F.lit(p.quarter), F.lit(p.month)) for p in periods]
-            )
-        )
+    selected = source if periods is None else _select_periods(source, periods, keys)
+    tagged = selected.select("*", F.col(y).alias(_SY), F.col(q).alias(_SQ), F.col(m).alias(_SM))
     try:
         tagged.write.partitionBy(_SY, _SQ, _SM).mode("errorifexists").parquet(staging)
         staged = spark.read.parquet(staging)
@@ -143,6 +135,19 @@ def export_periods(
         remove_own_folder(spark, staging)
 
 
+def _select_periods(source: DataFrame, periods: list[Period], keys: tuple[str, str, str]) -> DataFrame:
+    """Rows of ``source`` in any of ``periods``; the per-key lists are pushed into the scan."""
+    y, q, m = keys
+    return source.where(
+        F.col(y).isin(sorted({p.year for p in periods}))
+        & F.col(q).isin(sorted({p.quarter for p in periods}))
+        & F.col(m).isin(sorted({p.month for p in periods}))
+        & F.struct(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int")).isin(
+            [F.struct(F.lit(p.year), F.lit(p.quarter), F.lit(p.month)) for p in periods]
+        )
+    )
+
+
 def _in_parallel(job, periods: list[Period], max_parallel: int) -> list[ExportResult]:
     if not periods:
         return []

@@ -17,6 +17,7 @@ view over the lake follows new files once its table is refreshed.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from py4j.java_collections import JavaArray
@@ -43,12 +44,16 @@ class PayloadColumn:
     type: str  # "int", "date" or "string"
 
     def sql(self, fmt: CsvFormat) -> str:
+        raw = f"c{self.position}"
         tokens = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in fmt.null_tokens)
-        text = f"(CASE WHEN c{self.position} NOT IN ({tokens}) THEN c{self.position} END)"
+        text = f"(CASE WHEN {raw} NOT IN ({tokens}) THEN {raw} END)"
+        # The parsers already give NULL for text that is not a number or a date, so a
+        # null token needs no separate test unless it could itself parse.
+        parses = any(re.fullmatch(r"\s*[+-]?[0-9][0-9.\-]*\s*", t) for t in fmt.null_tokens)
         if self.type == "int":
-            return f"{lenient_int_sql(text)} AS {self.name}"
+            return f"{lenient_int_sql(text if parses else raw)} AS {self.name}"
         if self.type == "date":
-            return f"{iso_date_sql(text)} AS {self.name}"
+            return f"{iso_date_sql(text if parses else raw)} AS {self.name}"
         return f"{text} AS {self.name}"
 
 
