@@ -133,11 +133,46 @@ class ExternalTable:
         )
 
 
+    def publish_partitioned(self, spark: SparkSession, qualified_name: str) -> None:
+        """Register with catalog partitions, one per folder, plus a typed view.
+
+        Every folder level of the layout must be a path-key column of this table, in
+        order (for example year, quarter, month).  Partitions are registered by listing
+        the folders once; afterwards a query filtering on the keys is pruned by the catalog
+        and lists only the selected folders, so a lake of very many files is not listed in
+        full for every query.  New folders become visible after :func:`refresh_partitions`.
+        Folder values are typed by the catalog; the folder layout itself is not re-checked
+        per query as the path-expression tables do.
+        """
+        files_table = f"{qualified_name}_files"
+        keys = [c for c in self.columns if isinstance(c, PathKeyColumn)]
+        data = ", ".join(f"c{i} STRING" for i in range(1, self.width + 1))
+        parts = ", ".join(f"{k.key} {'INT' if k.type == 'int' else 'STRING'}" for k in keys)
+        options = ", ".join(f"'{k}' '{_sql_escape(v)}'" for k, v in self.fmt.reader_options().items())
+        spark.sql(f"DROP VIEW IF EXISTS {qualified_name}")
+        spark.sql(f"DROP TABLE IF EXISTS {files_table}")
+        spark.sql(
+            f"CREATE TABLE {files_table} ({data}, {parts}) USING csv OPTIONS ({options}) "
+            f"PARTITIONED BY ({', '.join(k.key for k in keys)}) LOCATION '{_sql_escape(self.location)}'"
+        )
+        spark.sql(f"ALTER TABLE {files_table} RECOVER PARTITIONS")
+        columns = [
+            f"{c.key} AS {c.name}" if isinstance(c, PathKeyColumn) else c.sql(self.fmt) for c in self.columns
+        ]
+        spark.sql(f"CREATE VIEW {qualified_name} AS SELECT {', '.join(columns)} FROM {files_table}")
+
+
 def refresh(spark: SparkSession, qualified_name: str) -> None:
     """Bring a published table's file list up to date (new, replaced and removed files)."""
     spark.catalog.refreshTable(f"{qualified_name}_files")
 
 
+def refresh_partitions(spark: SparkSession, qualified_name: str) -> None:
+    """Register folders added since :meth:`ExternalTable.publish_partitioned`, then refresh."""
+    spark.sql(f"ALTER TABLE {qualified_name}_files RECOVER PARTITIONS")
+    spark.catalog.refreshTable(f"{qualified_name}_files")
+
+
 def _sql_escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 

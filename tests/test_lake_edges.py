@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.export import Period, export_period, export_periods
-from tarmac.operators.external import scan_evidence
+from tarmac.operators import modeled
+from tarmac.operators.external import refresh_partitions, scan_evidence
 from tarmac.plans import flights
 from tarmac.sources.csv_format import LAKE_FORMAT, csv_writer, read_typed
 
@@ -152,3 +153,19 @@ def test_csv_round_trip_keeps_values(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(
         [(1, 'a,b', 'x"y', "  pad  ", "é ü"), (2, None, None, " ", "line")], key=str
     )
+
+
+def test_catalog_partitions_prune_and_refresh(spark, sf_small):
+    lake = flights.backfill(spark, sf_small, "partitioned")
+    modeled.ensure_layers(spark)
+    lake.table("fine").publish_partitioned(spark, "conformed.flights_fine_parts")
+    table = spark.table("conformed.flights_fine_parts")
+    assert table.columns == flights.fine_table(lake.root).load(spark).columns
+    query = flights.month_slice(table, "fine")
+    rows, files = scan_evidence(query)
+    assert rows == flights.month_slice(flights.fine_table(lake.root).load(spark), "fine").count()
+    assert len({f.rsplit("/", 1)[0] for f in files}) == 1
+    before = spark.table("conformed.flights_fine_parts").count()
+    april = export_period(flights.read_source(spark, sf_small), lake.root, Period(2019, 2, 4)).rows_written
+    refresh_partitions(spark, "conformed.flights_fine_parts")
+    assert spark.table("conformed.flights_fine_parts").count() == before + april
