@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.session import remove_own_folder, run_folder
+from tarmac.session import list_data_files, remove_own_folder, rename, run_folder
 from tarmac.sources.csv_format import LAKE_FORMAT, CsvFormat, csv_writer
 
 
@@ -80,12 +80,24 @@ def export_period(
     keys: tuple[str, str, str] = ("year", "quarter", "month"),
     compression: str = "none",
     mode: str = "overwrite",
+    file_prefix: str | None = None,
 ) -> ExportResult:
-    """Write the source rows of ``period`` to its lake folder; return the rows written."""
+    """Write the source rows of ``period`` to its lake folder; return the rows written.
+
+    With ``file_prefix``, the files this write produced are renamed ``<prefix><n>.csv``
+    (keeping a ``.gz`` codec suffix) once the write has committed.
+    """
     folder = f"{lake_root.rstrip('/')}/{period.folder}"
     observed = Observation(f"export {period.folder}")
     rows = source.where(period_filter(period, keys)).observe(observed, F.count(F.lit(1)).alias("rows"))
     csv_writer(rows, fmt, compression).mode(mode).csv(folder)
+    if file_prefix:
+        spark = source.sparkSession
+        for n, path in enumerate(list_data_files(spark, folder)):
+            name = path.rsplit("/", 1)[1]
+            if name.startswith("part-"):
+                suffix = ".csv.gz" if name.endswith(".gz") else ".csv"
+                rename(spark, path, f"{folder}/{file_prefix}{n}{suffix}")
     return ExportResult(period.folder, period, int(observed.get["rows"]))
 
 
@@ -277,7 +289,7 @@ def run_requests(
             continue
         period = Period(row["y"], row["q"], row["m"])
         lake_root = f"{stage_root.rstrip('/')}/{row['folder'].strip()}"
-        result = export_period(source, lake_root, period, fmt)
+        result = export_period(source, lake_root, period, fmt, file_prefix=period.file_prefix("OTP"))
         out.append((row["request_id"], "exported", f"{row['folder'].strip()}/{period.folder}", result.rows_written))
     return spark.createDataFrame(out, REQUEST_RESULT_SCHEMA)
 

@@ -33,7 +33,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
+    """Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,13 +42,13 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _path(spark, path)
+    fs, hpath = filesystem_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Files directly inside ``folder`` whose names do not start with '_' or '.'."""
-    fs, hpath = _path(spark, folder)
+    fs, hpath = filesystem_path(spark, folder)
     if not fs.exists(hpath):
         return []
     out = []
@@ -61,26 +62,26 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, possibly across file systems."""
     jvm = spark.sparkContext._jvm
-    src_fs, src = _path(spark, source)
-    dst_fs, dst = _path(spark, target)
+    src_fs, src = filesystem_path(spark, source)
+    dst_fs, dst = filesystem_path(spark, target)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, False, True, conf)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    fs, src = _path(spark, source)
-    _, dst = _path(spark, target)
+    fs, src = filesystem_path(spark, source)
+    _, dst = filesystem_path(spark, target)
     return bool(fs.rename(src, dst))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _path(spark, path)
+    fs, hpath = filesystem_path(spark, path)
     fs.mkdirs(hpath)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` as Spark reports it in file metadata."""
-    fs, hpath = _path(spark, path)
+    fs, hpath = filesystem_path(spark, path)
     return fs.makeQualified(hpath).toString()
 
 
@@ -90,7 +91,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     Only for folders made by :func:`run_folder` in the same run; never pass a path that
     came from a caller, a setting or the data.
     """
-    fs, hpath = _path(spark, path)
+    fs, hpath = filesystem_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 

@@ -169,3 +169,12 @@ def test_catalog_partitions_prune_and_refresh(spark, sf_small):
     april = export_period(flights.read_source(spark, sf_small), lake.root, Period(2019, 2, 4)).rows_written
     refresh_partitions(spark, "conformed.flights_fine_parts")
     assert spark.table("conformed.flights_fine_parts").count() == before + april
+
+
+def test_file_prefix_names_the_written_files(spark, sf_small, lake):
+    source = flights.read_source(spark, sf_small)
+    feb = Period(2019, 1, 2)
+    export_period(source, lake, feb, file_prefix=feb.file_prefix("OTP"))
+    names = [n for n in os.listdir(f"{lake}/{feb.folder}") if not n.startswith((".", "_"))]
+    assert names and all(n.startswith("2019Q1_M2_OTP_") and n.endswith(".csv") for n in names)
+    assert flights.flat_table(lake).load(spark).count() == source.where("year = 2019 AND quarter = 1 AND month = 2").count()
