@@ -106,10 +106,23 @@ LEFT JOIN airports a ON a.airport_id = f.origin_airport_id
 """
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's canonical JSON: equal exactly when all columns are equal (NULLs too).
+
+    Negative zero is normalized first, so the digest follows SQL equality for doubles.
+    Grouping by the digest shuffles 32 bytes per row instead of the whole row.
+    """
+    cols = [
+        (F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType.typeName() in ("double", "float") else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def source_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, distinct rows and repeats per month; rows are repeats when all columns agree."""
     src = read_source(spark, sf_dir)
-    copies = src.groupBy(*src.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = src.groupBy("year", "month", row_digest(src).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         copies.groupBy("year", "month")
         .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
