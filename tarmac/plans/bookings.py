@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.plans.flight_stats import row_digest
 from tarmac.session import materialize
 
 LINE_KEYS = ("file_name", "line_no")
@@ -352,8 +353,8 @@ def flight_matches(current: DataFrame, flights: DataFrame) -> DataFrame:
     """Per live booking: distinct matching flight rows, and the match's delay and cancellation.
 
     Flights are first reduced to the rows whose keys some booking names (a semi join), then
-    exact repeats are removed, then matches are counted per flight key, so the join back
-    to bookings carries one row per flight key.
+    distinct rows are counted per flight key by row digest, so the join back to bookings
+    carries one row per flight key.
     """
     live = current.where(is_live(F.col("status"))).select("booking_ref", *FLIGHT_KEYS)
     keyed = flights.select(
@@ -363,9 +364,12 @@ def flight_matches(current: DataFrame, flights: DataFrame) -> DataFrame:
         F.col("fl_date").alias("flight_date"),
     )
     wanted = live.select(*FLIGHT_KEYS).distinct()
-    matched = keyed.join(wanted, list(FLIGHT_KEYS), "left_semi").distinct()
-    per_flight = matched.groupBy(*FLIGHT_KEYS).agg(
-        F.count(F.lit(1)).alias("flight_rows"),
+    matched = keyed.join(wanted, list(FLIGHT_KEYS), "left_semi")
+    # Exact repeats count once: distinct rows are counted by digest, not by shuffling rows.
+    per_flight = matched.select(
+        *FLIGHT_KEYS, "arr_delay", "cancelled", row_digest(flights).alias("digest")
+    ).groupBy(*FLIGHT_KEYS).agg(
+        F.count_distinct("digest").alias("flight_rows"),
         F.min("arr_delay").alias("arr_delay"),
         F.min("cancelled").alias("cancelled"),
     )
