@@ -34,7 +34,7 @@ from tarmac.operators.export import (
     run_requests,
     validate_requests,
 )
-from tarmac.operators.external import ExternalTable, PathKeyColumn, PayloadColumn, refresh
+from tarmac.operators.external import ExternalTable, PathKeyColumn, PayloadColumn
 from tarmac.session import qualify, run_folder
 from tarmac.sources.csv_format import LAKE_FORMAT, csv_writer, read_typed
 
@@ -238,26 +238,6 @@ def external_table_fine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill(spark, sf_dir, "fine").table("fine").load(spark)
 
 
-def _count(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])
-
-
-def external_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Row counts of the published lake tables before and after April 2019 lands and they refresh."""
-    lake = backfill(spark, sf_dir, "refresh")
-    modeled.ensure_layers(spark)
-    names = {kind: f"conformed.flights_{kind}" for kind in TABLE_KINDS}
-    for kind, name in names.items():
-        lake.table(kind).publish(spark, name)
-    before = {kind: _count(spark.table(name)) for kind, name in names.items()}
-    export_period(read_source(spark, sf_dir), lake.root, Period(2019, 2, 4))
-    for name in names.values():
-        refresh(spark, name)
-    after = {kind: _count(spark.table(name)) for kind, name in names.items()}
-    rows = [(kind, before[kind], after[kind]) for kind in names]
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
-
-
 def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the source months and the three lake tables, and whether they agree."""
     lake = backfill(spark, sf_dir, "reconcile")
@@ -524,7 +504,7 @@ def count_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 # The lake round-trips the source's backfill months, so each lake job equals a query on
 # ``ontime_reporting`` itself.
 
-_BACKFILL_ROWS = (
+BACKFILL_ROWS_SQL = (
     "(SELECT * FROM ontime_reporting WHERE year BETWEEN 2018 AND 2021 AND quarter = 1 AND month BETWEEN 1 AND 3)"
 )
 
@@ -537,7 +517,7 @@ UNLOAD_BACKFILL_SQL = f"""
 SELECT 'flights_lake/year=' || year || '/quarter=Q1/month=' || month AS folder,
        CAST(year AS INTEGER) AS year, 'Q1' AS quarter, CAST(month AS INTEGER) AS month,
        COUNT(*) AS rows_written
-FROM {_BACKFILL_ROWS} GROUP BY year, month
+FROM {BACKFILL_ROWS_SQL} GROUP BY year, month
 """
 
 UNLOAD_ALL_MONTHS_SQL = """
@@ -583,44 +563,37 @@ CSV_UNLOAD_SQL = "SELECT * FROM airports"
 
 TABLE_SCAN_SQL = "SELECT * FROM ontime_reporting"
 
-COUNT_ROWS_SQL = f"SELECT COUNT(*) AS n_rows FROM {_BACKFILL_ROWS}"
+COUNT_ROWS_SQL = f"SELECT COUNT(*) AS n_rows FROM {BACKFILL_ROWS_SQL}"
 
 EXTERNAL_TABLE_FLAT_SQL = f"""
 SELECT year, quarter, month, day_of_month, day_of_week, fl_date, op_carrier, origin, dest,
        CAST(arr_delay AS INTEGER) AS arr_delay, CAST(cancelled AS INTEGER) AS cancelled
-FROM {_BACKFILL_ROWS}
+FROM {BACKFILL_ROWS_SQL}
 """
 
 _PATH_COLUMNS = f"""
 SELECT year, 'Q' || quarter AS quarter, month, day_of_month, day_of_week, fl_date, op_carrier, origin, dest,
        CAST(arr_delay AS INTEGER) AS arr_delay, CAST(cancelled AS INTEGER) AS cancelled
-FROM {_BACKFILL_ROWS}
+FROM {BACKFILL_ROWS_SQL}
 """
 
 EXTERNAL_TABLE_COARSE_SQL = _PATH_COLUMNS
 EXTERNAL_TABLE_FINE_SQL = _PATH_COLUMNS
 
-EXTERNAL_TABLE_REFRESH_SQL = f"""
-SELECT t.table_name, b.n AS rows_before, b.n + a.n AS rows_after
-FROM (VALUES ('flat'), ('coarse'), ('fine')) t(table_name),
-     (SELECT COUNT(*) AS n FROM {_BACKFILL_ROWS}) b,
-     (SELECT COUNT(*) AS n FROM ontime_reporting WHERE year = 2019 AND quarter = 2 AND month = 4) a
-"""
-
 RECONCILE_COUNTS_SQL = f"""
 SELECT t.table_name, b.n AS row_count, TRUE AS matches
 FROM (VALUES ('source'), ('flat'), ('coarse'), ('fine')) t(table_name),
-     (SELECT COUNT(*) AS n FROM {_BACKFILL_ROWS}) b
+     (SELECT COUNT(*) AS n FROM {BACKFILL_ROWS_SQL}) b
 """
 
 MONTH_SLICE_FLAT_SQL = f"""
 SELECT year, quarter, month, origin, dest, op_carrier, CAST(arr_delay AS INTEGER) AS arr_delay
-FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 2 AND cancelled = 0
+FROM {BACKFILL_ROWS_SQL} WHERE year = 2019 AND month = 2 AND cancelled = 0
 """
 
 MONTH_SLICE_COARSE_SQL = f"""
 SELECT year, 'Q' || quarter AS quarter, month, origin, dest, op_carrier, CAST(arr_delay AS INTEGER) AS arr_delay
-FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 2 AND cancelled = 0
+FROM {BACKFILL_ROWS_SQL} WHERE year = 2019 AND month = 2 AND cancelled = 0
 """
 
 MONTH_SLICE_FINE_SQL = MONTH_SLICE_COARSE_SQL
@@ -628,19 +601,19 @@ MONTH_SLICE_FINE_SQL = MONTH_SLICE_COARSE_SQL
 PRUNING_REPORT_SQL = f"""
 SELECT t.table_name, CAST(t.folders AS INTEGER) AS folders_read, n.n AS rows_returned
 FROM (VALUES ('flat', 12), ('coarse', 3), ('fine', 1)) t(table_name, folders),
-     (SELECT COUNT(*) AS n FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 2 AND cancelled = 0) n
+     (SELECT COUNT(*) AS n FROM {BACKFILL_ROWS_SQL} WHERE year = 2019 AND month = 2 AND cancelled = 0) n
 """
 
 MONTH_COUNT_AVG_SQL = f"""
 SELECT t.table_name, s.n_rows, s.avg_delay
 FROM (VALUES ('flat'), ('coarse'), ('fine')) t(table_name),
      (SELECT COUNT(*) AS n_rows, AVG(CAST(arr_delay AS INTEGER)) AS avg_delay
-      FROM {_BACKFILL_ROWS} WHERE year = 2019 AND month = 1) s
+      FROM {BACKFILL_ROWS_SQL} WHERE year = 2019 AND month = 1) s
 """
 
 FILE_PATH_COLUMN_SQL = f"""
 SELECT 'year=' || year || '/quarter=Q1/month=' || month AS folder, COUNT(*) AS "rows", TRUE AS keys_agree
-FROM {_BACKFILL_ROWS} GROUP BY year, month
+FROM {BACKFILL_ROWS_SQL} GROUP BY year, month
 """
 
 LAKE_SOURCE_RECONCILE_SQL = """
@@ -661,12 +634,12 @@ LEFT JOIN by_date d ON d.year = m.year AND d.month = m.month
 
 LAKE_HOT_ORIGIN_SHARE_SQL = f"""
 SELECT origin, COUNT(*) AS "rows", COUNT(*) / SUM(COUNT(*)) OVER () AS share
-FROM {_BACKFILL_ROWS} GROUP BY origin
+FROM {BACKFILL_ROWS_SQL} GROUP BY origin
 """
 
 _MARKET_ROWS = f"""
 SELECT year, 'Q1' AS quarter, op_carrier, dest, origin, CAST(arr_delay AS INTEGER) AS arr_delay
-FROM {_BACKFILL_ROWS}
+FROM {BACKFILL_ROWS_SQL}
 WHERE origin = 'SEA' AND dest IN ('SFO', 'LAX', 'ORD', 'JFK', 'SLC', 'HNL', 'DEN', 'BOS', 'IAH', 'ATL')
   AND cancelled = 0 AND year = 2019 AND arr_delay IS NOT NULL
 """
@@ -684,9 +657,9 @@ MARKET_MATERIALIZED_AVG_SQL = GROUPED_AVG_DELAY_SQL
 LAYERED_TABLES_SQL = f"""
 SELECT layer, name, row_count FROM (
   SELECT 1 AS k, 'raw' AS layer, 'ontime_reporting' AS name, (SELECT COUNT(*) FROM ontime_reporting) AS row_count
-  UNION ALL SELECT 2, 'conformed', 'flights_flat', (SELECT COUNT(*) FROM {_BACKFILL_ROWS})
-  UNION ALL SELECT 3, 'conformed', 'flights_coarse', (SELECT COUNT(*) FROM {_BACKFILL_ROWS})
-  UNION ALL SELECT 4, 'conformed', 'flights_fine', (SELECT COUNT(*) FROM {_BACKFILL_ROWS})
+  UNION ALL SELECT 2, 'conformed', 'flights_flat', (SELECT COUNT(*) FROM {BACKFILL_ROWS_SQL})
+  UNION ALL SELECT 3, 'conformed', 'flights_coarse', (SELECT COUNT(*) FROM {BACKFILL_ROWS_SQL})
+  UNION ALL SELECT 4, 'conformed', 'flights_fine', (SELECT COUNT(*) FROM {BACKFILL_ROWS_SQL})
   UNION ALL SELECT 5, 'modeled', 'sea_markets', (SELECT COUNT(*) FROM ({_MARKET_ROWS}))
   UNION ALL SELECT 6, 'modeled', 'sea_markets_tbl', (SELECT COUNT(*) FROM ({_MARKET_ROWS}))
   UNION ALL SELECT 7, 'modeled', 'sea_markets_avg',

@@ -21,7 +21,6 @@ CASES = {
     "external_table_flat": (flights.external_table_flat, flights.EXTERNAL_TABLE_FLAT_SQL),
     "external_table_coarse": (flights.external_table_coarse, flights.EXTERNAL_TABLE_COARSE_SQL),
     "external_table_fine": (flights.external_table_fine, flights.EXTERNAL_TABLE_FINE_SQL),
-    "external_table_refresh": (flights.external_table_refresh, flights.EXTERNAL_TABLE_REFRESH_SQL),
     "reconcile_counts": (flights.reconcile_counts, flights.RECONCILE_COUNTS_SQL),
     "month_slice_flat": (flights.month_slice_flat, flights.MONTH_SLICE_FLAT_SQL),
     "month_slice_coarse": (flights.month_slice_coarse, flights.MONTH_SLICE_COARSE_SQL),
