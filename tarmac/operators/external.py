@@ -93,6 +93,17 @@ class ExternalTable:
     def column_sql(self) -> list[str]:
         return [c.sql(self.fmt) for c in self.columns]
 
+    def layout_check_sql(self) -> str | None:
+        """A predicate on every folder key, evaluated per file whatever the query reads.
+
+        Folder keys either parse or raise, so the predicate keeps every row; but because
+        it always references the keys, a file outside the folder layout stops any read of
+        the table, not only reads that select the keys.  It is evaluated on file paths
+        while listing, so it costs nothing per row.
+        """
+        keys = [c.name for c in self.columns if isinstance(c, PathKeyColumn)]
+        return " AND ".join(f"{k} IS NOT NULL" for k in keys) or None
+
     def records(self, spark: SparkSession) -> DataFrame:
         """Raw records ``c1``…``cN`` of every file under the location."""
         return (
@@ -104,11 +115,15 @@ class ExternalTable:
 
     def load(self, spark: SparkSession) -> DataFrame:
         """The typed table as a DataFrame, listing the files now."""
-        return self.records(spark).selectExpr(*self.column_sql())
+        return self._checked(self.records(spark).selectExpr(*self.column_sql()))
 
     def load_with_path(self, spark: SparkSession) -> DataFrame:
         """As :meth:`load`, plus ``file_path``: each row's source file URI."""
-        return self.records(spark).selectExpr(*self.column_sql(), f"{FILE_PATH} AS file_path")
+        return self._checked(self.records(spark).selectExpr(*self.column_sql(), f"{FILE_PATH} AS file_path"))
+
+    def _checked(self, df: DataFrame) -> DataFrame:
+        check = self.layout_check_sql()
+        return df.where(check) if check else df
 
     # Catalog ---------------------------------------------------------------------------
 
@@ -128,9 +143,11 @@ class ExternalTable:
             f"CREATE TABLE {files_table} ({columns}) USING csv OPTIONS ({opts}) "
             f"LOCATION '{_sql_escape(self.location)}'"
         )
-        spark.sql(
-            f"CREATE VIEW {qualified_name} AS SELECT {', '.join(self.column_sql())} FROM {files_table}"
-        )
+        select = f"SELECT {', '.join(self.column_sql())} FROM {files_table}"
+        check = self.layout_check_sql()
+        if check:
+            select = f"SELECT * FROM ({select}) WHERE {check}"
+        spark.sql(f"CREATE VIEW {qualified_name} AS {select}")
 
 
     def publish_partitioned(self, spark: SparkSession, qualified_name: str) -> None:

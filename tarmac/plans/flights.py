@@ -359,12 +359,6 @@ def lake_source_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def lake_layout_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Layout report of a freshly exported lake: one row per folder, flagging invalid paths."""
-    lake = backfill(spark, sf_dir, "layout")
-    return layout_report(spark, lake.root)
-
-
 def layout_report(spark: SparkSession, root: str) -> DataFrame:
     """Per folder holding data files under ``root``: file count and layout problem, if any.
 

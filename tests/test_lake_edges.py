@@ -76,6 +76,10 @@ def test_stray_file_fails_path_tables_but_not_flat(spark, lake):
     assert flights.flat_table(lake).load(spark).count() == 2
     with pytest.raises(Exception, match="malformed integer key"):
         flights.fine_table(lake).load(spark).where("year = 2019").count()
+    # Even a read that never selects the folder keys is refused.
+    for kind in ("coarse", "fine"):
+        with pytest.raises(Exception, match="malformed"):
+            flights.TABLE_KINDS[kind](lake).load(spark).count()
 
 
 @pytest.mark.parametrize("folder", ["year=2019/quarter=Q5/month=2", "year=2019/quarter=Q1/month=13",
