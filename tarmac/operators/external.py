@@ -86,10 +86,6 @@ class ExternalTable:
         """Fields to parse: up to the highest payload position used."""
         return max([c.position for c in self.columns if isinstance(c, PayloadColumn)] or [1])
 
-    @property
-    def path_keys(self) -> tuple[str, ...]:
-        return tuple(c.name for c in self.columns if isinstance(c, PathKeyColumn))
-
     def column_sql(self) -> list[str]:
         return [c.sql(self.fmt) for c in self.columns]
 

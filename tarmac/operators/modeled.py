@@ -5,7 +5,8 @@ published by layer-qualified name.  A view is a stored query that follows its in
 snapshot is a table written once from a query and replaced on request.  A stored aggregate
 keeps per-group sums and non-null counts (never averages), is served through a view that
 divides them, and changes only when refreshed: each refresh writes a new version and then
-repoints the table, so readers never see a half-written state.
+repoints the table, so readers never see a half-written state.  Incremental updates per
+arriving batch are in :mod:`tarmac.streaming.lake_average`.
 """
 
 from __future__ import annotations
@@ -61,9 +62,9 @@ def snapshot(spark: SparkSession, source: DataFrame, qualified_name: str) -> Dat
 class StoredAverage:
     """Mean of ``measure`` per ``keys``, stored as (keys, n, sum) and served by name.
 
-    ``state`` holds ``n_<measure>s``-style counts and sums under the names ``count_col``
-    and ``sum_col``; the view ``name`` returns the keys and ``sum / count`` as ``avg_col``,
-    ordered by the keys.
+    The state table ``<name>_state`` holds each group's non-null count and sum under
+    ``count_col`` and ``sum_col``; the view ``name`` returns the keys and ``sum / count`` as
+    ``avg_col``, ordered by the keys.
     """
 
     name: str
@@ -89,25 +90,6 @@ class StoredAverage:
         write_version(spark, self.partials(source), self.state_table)
         return self.publish_view(spark)
 
-    def merge(self, spark: SparkSession, delta: DataFrame) -> DataFrame:
-        """Add ``delta``'s partials to the stored state and publish the sum as a new version.
-
-        Counts and sums add exactly, so applying arrivals one by one equals recomputing
-        over all of them.
-        """
-        increment = self.partials(delta)
-        if spark.catalog.tableExists(self.state_table):
-            current = spark.table(self.state_table)
-            combined = (
-                current.unionByName(increment)
-                .groupBy(*self.keys)
-                .agg(F.sum(self.count_col).alias(self.count_col), F.sum(self.sum_col).alias(self.sum_col))
-            )
-        else:
-            combined = increment
-        write_version(spark, combined, self.state_table)
-        return self.publish_view(spark)
-
     def publish_view(self, spark: SparkSession) -> DataFrame:
         keys = ", ".join(self.keys)
         return publish_view(
