@@ -2,7 +2,7 @@
 
 The job reads ``<TABLES_DIR>/<table>.parquet``.  With ``--out`` the result is written there
 as Parquet; otherwise its first rows are shown.  Session settings (master, checkpoint
-folder, time zone) come from the usual Spark configuration.
+folder, time zone) come from the usual Spark configuration; the web UI is not started.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tarmac {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tarmac {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
