@@ -130,3 +130,26 @@ def chunks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
         part = offsets[row : end + 1]
         yield row, hash_words(data[part[0] : part[-1]], part - part[0], lower)
         row = end
+
+
+#: Words in a shingle.
+SHINGLE_WORDS = 5
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text as sorted hashes, with A-Z in lower case.
+
+    A text of fewer words than a shingle has its whole sequence of words as the only one; a
+    text without words has none.
+    """
+    for _, words in chunks(texts, lower=True):
+        hashes, bounds = words.windows(SHINGLE_WORDS)
+        for i in range(len(words)):
+            if bounds[i] < bounds[i + 1]:
+                yield np.unique(hashes[bounds[i] : bounds[i + 1]])
+            else:
+                own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
+                whole = np.array([len(own)], np.uint64)
+                for h in own:
+                    whole = mix(whole ^ h)
+                yield whole[: len(own)]
