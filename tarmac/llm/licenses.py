@@ -153,6 +153,10 @@ def scan_licenses(
 
     # Each generator is evaluated once, so no expression below it is repeated.
     paired = notices.select("doc_id", "notice", F.explode(F.array(_word_pairs(_words(F.col("notice"))))).alias("pairs"))
+    # Of its own pairs, a notice shares at least this many with its template, so with all of them.
+    every = F.array(*[F.lit(pair) for pair in sorted({pair for row in rows for pair in row["pairs"]})])
+    shared = F.size(F.array_intersect("pairs", every))
+    paired = paired.where(shared >= similarity * F.size("pairs") / 2)
     found = paired.select("doc_id", "notice", F.explode(best(F.col("pairs"))).alias("match"))
     return found.select("doc_id", "notice", "match.license", "match.dice")
 
