@@ -155,7 +155,8 @@ def near_duplicates(
     )
     keys = materialize(spark, single.mapInArrow(_index_keys, "key bigint, doc_id bigint"), "index")
     pivots = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
-    pairs = keys.join(pivots, "key").where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    # Sort-merge at every size: hot keys can then be split, and pivots grow with the documents.
+    pairs = keys.join(pivots.hint("merge"), "key").where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     pairs = materialize(spark, pairs.distinct(), "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
