@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.hashing import Words, chunks
+from tarmac.session import materialize
 
 PASSAGE_WORDS = 35
 _PHRASE_WORDS = 10
@@ -99,6 +100,8 @@ def _recurring_windows(texts: DataFrame) -> DataFrame:
 
     found = texts.mapInArrow(candidates, "row_id bigint, start int, window bigint")
     again = found.groupBy("window").count().where("count > 1").select("window")
+    # Stored, so that the join can split a window that very many documents hold.
+    again = materialize(texts.sparkSession, again, "recurring-windows")
     return found.join(again, "window").groupBy("row_id").agg(F.collect_list("start").alias("starts"))
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import materialize
+
 #: Shorter lines always stay: headings, list marks, closing brackets.
 MIN_WORDS = 5
 #: Lines from this length on are also compared for near copies.
@@ -22,7 +24,7 @@ _FIRST = ("doc_id", "row_id", "line_no")
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+    return F.split(F.trim(line), r"\s+")
 
 
 def _xor(values: Column) -> Column:
@@ -42,13 +44,15 @@ def _halves(words: Column) -> list[Column]:
 def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Lines that differ by one word from an earlier line, by their first place."""
     first = F.struct(*_FIRST).alias("line")
-    halves = distinct.where(F.col("n_words") >= MIN_NEAR_WORDS - 1).select(first, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    lines = halves.join(shared.select("half"), "half").select("line.*").distinct()
+    halves = distinct.where(F.col("n_words") >= MIN_NEAR_WORDS - 1).select("hash", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
+    lines = distinct.join(halves.join(shared.select("half"), "half").select("hash").distinct(), "hash")
     wanted = lines.groupBy("row_id").agg(F.collect_set("line_no").alias("wanted"))
+    # The texts are dealt by row as in the last join of the job, so Spark shuffles them once.
     words = (
         texts.join(wanted, "row_id")
-        .select("doc_id", "row_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .select("doc_id", "row_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select("doc_id", "row_id", "wanted", F.posexplode("lines").alias("line_no", "text"))
         .where(F.array_contains("wanted", F.col("line_no")))
         .select(first, F.explode(F.array(_words(F.col("text")))).alias("words"))
     )
@@ -86,7 +90,7 @@ def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     return verified.select(F.greatest("line", "other").alias("line")).distinct().select("line.*")
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that repeat an earlier one; all columns are kept.
 
     Earlier means a smaller id, then a smaller line number.  A line of at least
@@ -96,10 +100,13 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     lines of each text.
 
     NULL texts stay NULL and have no lines; an empty text has one empty line.  Rows that
-    repeat both id and text are one document and stay alike.  NULL ids come first.
+    repeat both id and text are one document and stay alike.  NULL ids come first.  ``docs``
+    has columns ``doc_id`` and ``text``; of others, ``n_lines`` and ``n_removed`` are replaced.
     """
-    row_id = F.xxhash64(F.col(id_column), F.col(text_column))
-    texts = docs.select(F.col(id_column).alias("doc_id"), row_id.alias("row_id"), F.col(text_column).alias("text"))
+    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    own = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(names)]
+    docs = docs.select(*names).toDF(*own)
+    texts = docs.select("*", F.xxhash64("doc_id", "text").alias("row_id"))
     lines = texts.select("doc_id", "row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")).select(
         *_FIRST, F.explode(F.array(_words(F.col("text")))).alias("words")
     )
@@ -114,25 +121,22 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     distinct = (
         keys.groupBy("hash", "hash_again", "n_words", *halves)
         .agg(F.min("line").alias("line"))
-        .select("line.*", "n_words", F.array(*halves).alias("halves"))
+        .select("line.*", "hash", "n_words", F.array(*halves).alias("halves"))
     )
+    distinct = materialize(docs.sparkSession, distinct, "distinct-lines")
     near = _near_copies(distinct, texts)
     kept = distinct.join(near, list(_FIRST), "left_anti").groupBy("row_id").agg(F.collect_set("line_no").alias("kept"))
 
-    every = F.split(text_column, "\n")
-    stay = F.filter(
-        every, lambda line, i: (F.size(_words(line)) < MIN_WORDS) | F.coalesce(F.array_contains("__kept", i), F.lit(False))
-    )
-    joined = docs.withColumn("__row", row_id).join(kept.toDF("__row", "__kept"), "__row", "left")
-    return joined.select(
-        *[F.col(c) for c in docs.columns if c != text_column],
-        F.explode(F.array(F.struct(F.size(every).alias("all"), stay.alias("stay")))).alias("__lines"),
-        F.col(text_column).isNull().alias("__null"),
-    ).select(
-        *[F.when(~F.col("__null"), F.array_join("__lines.stay", "\n")).alias(c) if c == text_column else F.col(c) for c in docs.columns],
-        F.greatest(F.col("__lines.all"), F.lit(0)).alias("n_lines"),
-        F.greatest(F.col("__lines.all") - F.size("__lines.stay"), F.lit(0)).alias("n_removed"),
-    )
+    def stays(line: Column, number: Column) -> Column:
+        return F.coalesce(F.array_contains("kept", number), F.lit(False)) | (F.size(_words(line)) < MIN_WORDS)
+
+    joined = texts.join(kept, "row_id", "left")
+    split = joined.select(*docs.columns, "kept", F.explode(F.array(F.split("text", "\n"))).alias("__all"))
+    left = split.select(*docs.columns, "__all", F.explode(F.array(F.filter("__all", stays))).alias("__left"))
+    text = F.array_join("__left", "\n").alias("text")  # NULL for a NULL text
+    n_lines, n_left = (F.greatest(F.size(c), F.lit(0)) for c in ("__all", "__left"))
+    columns = [text if c == "text" else F.col(c) for c in docs.columns]
+    return left.select(*columns, n_lines, n_lines - n_left).toDF(*names, "n_lines", "n_removed")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
