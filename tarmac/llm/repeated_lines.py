@@ -55,6 +55,7 @@ def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         .select("doc_id", "row_id", "wanted", F.posexplode("lines").alias("line_no", "text"))
         .where(F.array_contains("wanted", F.col("line_no")))
         .select(first, F.explode(F.array(_words(F.col("text")))).alias("words"))
+        .repartition("line")  # the steps below share this shuffle of a few lines
     )
     # Hashes of the words alone, and of the words at their places.  XOR removes one in one step.
     hashed = words.select(

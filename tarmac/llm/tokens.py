@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 
 #: Distinct words that one Python worker remembers, and the longest of them in characters.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_200_000
 CACHE_CHARS = 64
 
 #: White space as the tokenizers see it (the White_Space property).
@@ -152,7 +152,7 @@ class PrefixCounter:
                     # At equal ranks the pair further left is merged first.
                     if rank is not None and made_a < rank < used_a and made_b < rank <= used_b:
                         apart = False
-            if len(self.pairs) > 2_000_000:
+            if len(self.pairs) > 500_000:
                 self.pairs.clear()
             self.pairs[left, right] = apart
         return apart
