@@ -193,7 +193,7 @@ class PrefixCounter:
         for piece in self.split(plain):
             if piece[0] == "'" and len(piece) > 1 and piece[1].isalpha():
                 own = [1, *[len(self.piece_tokens(piece[:i])) for i in range(2, len(piece) + 1)]]
-            elif piece.isascii():
+            elif piece.isascii() and piece.isprintable():
                 own = self.piece(piece)
             else:
                 coded = piece.encode()
