@@ -97,7 +97,8 @@ def export_period(
             name = path.rsplit("/", 1)[1]
             if name.startswith("part-"):
                 suffix = ".csv.gz" if name.endswith(".gz") else ".csv"
-                rename(spark, path, f"{folder}/{file_prefix}{n}{suffix}")
+                if not rename(spark, path, f"{folder}/{file_prefix}{n}{suffix}"):
+                    raise OSError(f"could not rename {path}")
     return ExportResult(period.folder, period, int(observed.get["rows"]))
 
 
@@ -108,38 +109,27 @@ def export_periods(
     fmt: CsvFormat = LAKE_FORMAT,
     keys: tuple[str, str, str] = ("year", "quarter", "month"),
     max_parallel: int = 16,
-    rescan_budget_bytes: int = 1 << 30,
 ) -> list[ExportResult]:
     """Export several periods, each replacing only its own folder; ``None`` means all present.
 
-    When the source's estimated size times the number of folders is within
-    ``rescan_budget_bytes``, each folder's write filters the source directly.  A larger
-    source is scanned once into a staging folder under the session's workspace, which this
-    call makes and removes when the export is done.
+    The source is scanned once, into a staging folder under the session's workspace that is
+    partitioned by period; each lake folder is then written from its own partition.  This call
+    makes the staging folder and removes it when the export is done.  When all periods are
+    exported, rows without a period are an error.
     """
+    if periods is not None and not periods:
+        return []
     spark = source.sparkSession
-    size = _estimated_bytes(source)
-    if periods is None and size * 64 <= rescan_budget_bytes:
-        periods = periods_present(source, keys)
-    if periods is not None:
-        periods = sorted(set(periods))
-        if not periods:
-            return []
-        if size * len(periods) <= rescan_budget_bytes:
-            return _in_parallel(lambda p: export_period(source, lake_root, p, fmt, keys), periods, max_parallel)
     staging = run_folder(spark, "export-staging")
-    y, q, m = keys
     selected = source if periods is None else _select_periods(source, periods, keys)
-    tagged = selected.select("*", F.col(y).alias(_SY), F.col(q).alias(_SQ), F.col(m).alias(_SM))
+    tagged = selected.select("*", *[F.col(k).cast("int").alias(s) for k, s in zip(keys, _STAGED, strict=True)])
     try:
-        tagged.write.partitionBy(_SY, _SQ, _SM).mode("errorifexists").parquet(staging)
-        staged = spark.read.parquet(staging)
-        wanted = periods if periods is not None else _staged_periods(staged)
+        tagged.write.partitionBy(*_STAGED).mode("errorifexists").parquet(staging)
+        staged = spark.read.schema(tagged.schema).parquet(staging)
+        wanted = sorted(set(periods)) if periods is not None else periods_present(staged, _STAGED)
 
         def one(period: Period) -> ExportResult:
-            rows = staged.where(
-                (F.col(_SY) == period.year) & (F.col(_SQ) == period.quarter) & (F.col(_SM) == period.month)
-            ).select(*source.columns)
+            rows = staged.where(period_filter(period, _STAGED)).select(*source.columns)
             return export_period(rows, lake_root, period, fmt, keys)
 
         return _in_parallel(one, wanted, max_parallel)
@@ -167,37 +157,18 @@ def _in_parallel(job, periods: list[Period], max_parallel: int) -> list[ExportRe
         return list(pool.map(job, periods))
 
 
-_SY, _SQ, _SM = "__period_year", "__period_quarter", "__period_month"
-
-
-def _staged_periods(staged: DataFrame) -> list[Period]:
-    """Periods present in the staging area, read from its partition folder names."""
-    found = set()
-    for path in staged.inputFiles():
-        parts = dict(seg.split("=", 1) for seg in path.split("/") if seg.startswith("__period_") and "=" in seg)
-        try:
-            found.add(Period(int(parts[_SY]), int(parts[_SQ]), int(parts[_SM])))
-        except (KeyError, ValueError):
-            continue
-    return sorted(found)
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (no job is run)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
+_STAGED = ("__period_year", "__period_quarter", "__period_month")
 
 
 def periods_present(source: DataFrame, keys: tuple[str, str, str] = ("year", "quarter", "month")) -> list[Period]:
-    """Distinct non-null period keys of ``source``; bounded by the calendar, not by rows."""
-    y, q, m = keys
-    rows = (
-        source.select(F.col(y).cast("int"), F.col(q).cast("int"), F.col(m).cast("int"))
-        .where(F.col(y).isNotNull() & F.col(q).isNotNull() & F.col(m).isNotNull())
-        .distinct()
-        .collect()
-    )
-    return sorted(Period(int(r[0]), int(r[1]), int(r[2])) for r in rows)
+    """Distinct periods of ``source``; bounded by the calendar, not by rows.
+
+    Rows whose period has a NULL part belong to no folder and raise an error.
+    """
+    counts = source.groupBy(*[F.col(k).cast("int").alias(f"key_{i}") for i, k in enumerate(keys)]).count().collect()
+    if lost := sum(r["count"] for r in counts if None in tuple(r)):
+        raise ValueError(f"{lost} rows have no complete period ({', '.join(keys)})")
+    return sorted(Period(*r[:3]) for r in counts)
 
 
 def results_frame(spark: SparkSession, results: list[ExportResult], folder_prefix: str = "") -> DataFrame:
@@ -218,17 +189,17 @@ _FOLDER_NAME = r"^[A-Za-z0-9_]+$"
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Check logged export arguments and derive the lake names of the valid ones.
 
-    Arguments are text, trimmed of spaces.  A request is valid when the year has four
+    Arguments are text, trimmed of white space.  A request is valid when the year has four
     digits, the quarter is one digit 1-4, the month has one or two digits, lies in 1-12 and
     inside the quarter, and the folder is a non-empty name of letters, digits and
     underscores.  Adds ``valid``, ``y``, ``q``, ``m`` (ints), ``quarter_label``,
     ``folder_path`` (``folder/year=Y/quarter=Qq/month=m``, month unpadded) and
     ``file_prefix`` (``YQq_Mm_OTP_``); the derived names are NULL for invalid requests.
     """
-    folder = F.trim(F.col("folder"))
-    year = F.trim(F.col("year"))
-    quarter = F.trim(F.col("quarter"))
-    month = F.trim(F.col("month"))
+    folder = F.regexp_replace("folder", r"^\s+|\s+\z", "")
+    year = F.regexp_replace("year", r"^\s+|\s+\z", "")
+    quarter = F.regexp_replace("quarter", r"^\s+|\s+\z", "")
+    month = F.regexp_replace("month", r"^\s+|\s+\z", "")
     m = month.try_cast("int")
     q = quarter.try_cast("int")
     valid = (

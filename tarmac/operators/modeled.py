@@ -30,9 +30,11 @@ def ensure_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> None
 
 
 def publish_parquet(spark: SparkSession, qualified_name: str, location: str) -> None:
-    """Register Parquet files at ``location`` as a catalog table, without copying them."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
-    spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{location}'")
+    """Serve the Parquet files at ``location`` under a name, without copying them.
+
+    The name is a view that is replaced in one step, so readers always find it.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name} AS SELECT * FROM parquet.`{location}`")
 
 
 def publish_view(spark: SparkSession, qualified_name: str, select_sql: str) -> DataFrame:
@@ -52,6 +54,12 @@ def write_version(spark: SparkSession, df: DataFrame, qualified_name: str) -> st
     return location
 
 
+def store(spark: SparkSession, df: DataFrame, qualified_name: str) -> DataFrame:
+    """Store rows as a new version of a layer's table; return them read by that name."""
+    ensure_layers(spark)
+    return snapshot(spark, df, qualified_name)
+
+
 def snapshot(spark: SparkSession, source: DataFrame, qualified_name: str) -> DataFrame:
     """Store ``source``'s rows as a replaceable table; later input changes do not reach it."""
     write_version(spark, source, qualified_name)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.modeled import store
 from tarmac.plans.flight_stats import row_digest
 from tarmac.session import materialize
 
@@ -101,8 +102,11 @@ def raw_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raw booking lines as received, marking which parse as one JSON object."""
-    return raw_lines(read_booking_lines(spark, sf_dir))
+    """Raw booking lines as received, marking which parse as one JSON object.
+
+    They are stored in the raw layer as ``raw.booking_lines``.
+    """
+    return store(spark, raw_lines(read_booking_lines(spark, sf_dir)), "raw.booking_lines")
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
@@ -124,9 +128,13 @@ def checked_lines(lines: DataFrame) -> DataFrame:
 
 
 def conform_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantined booking lines, each with the first check it fails."""
+    """Quarantined booking lines, each with the first check it fails.
+
+    They are stored in the conformed layer as ``conformed.booking_rejects``.
+    """
     checked = checked_lines(read_booking_lines(spark, sf_dir))
-    return checked.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason", "line")
+    rejects = checked.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason", "line")
+    return store(spark, rejects, "conformed.booking_rejects")
 
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -341,9 +349,12 @@ def route_month_bookings(current: DataFrame) -> DataFrame:
 
 
 def model_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Monthly booking measures per route from the current bookings."""
+    """Monthly booking measures per route from the current bookings.
+
+    They are stored in the modeled layer as ``modeled.route_month_bookings``.
+    """
     current = current_bookings(read_booking_lines(spark, sf_dir))
-    return route_month_bookings(current)
+    return store(spark, route_month_bookings(current), "modeled.route_month_bookings")
 
 
 FLIGHT_KEYS = ("carrier", "flight_number", "flight_date", "origin", "dest")
@@ -411,10 +422,10 @@ def member_activity(members: DataFrame, current: DataFrame) -> DataFrame:
 
 def member_booking_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per current loyalty member: live bookings and latest booking activity."""
-    from tarmac.plans.members import member_upsert
+    from tarmac.plans.members import read_current_members
 
     current = current_bookings(read_booking_lines(spark, sf_dir))
-    return member_activity(member_upsert(spark, sf_dir), current)
+    return member_activity(read_current_members(spark, sf_dir), current)
 
 
 def late_booking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -116,7 +116,8 @@ def row_digest(df: DataFrame) -> F.Column:
         (F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType.typeName() in ("double", "float") else F.col(f.name)
         for f in df.schema.fields
     ]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*cols), micros), 256)
 
 
 def source_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -119,11 +119,10 @@ def test_overwrite_replaces_and_empty_export_clears(spark, sf_small, lake):
     assert os.path.isdir(f"{lake}/{feb.folder}")
 
 
-@pytest.mark.parametrize("budget", [0, 1 << 40])
-def test_multi_period_export_counts(spark, sf_small, lake, budget):
+def test_multi_period_export_counts(spark, sf_small, lake):
     source = flights.read_source(spark, sf_small)
     periods = [Period(2019, 1, 1), Period(2019, 1, 2), Period(2030, 1, 1)]
-    results = {r.period: r.rows_written for r in export_periods(source, lake, periods, rescan_budget_bytes=budget)}
+    results = {r.period: r.rows_written for r in export_periods(source, lake, periods)}
     for p in periods:
         want = source.where((F.col("year") == p.year) & (F.col("quarter") == p.quarter) & (F.col("month") == p.month))
         assert results[p] == want.count()
@@ -133,14 +132,30 @@ def test_multi_period_export_counts(spark, sf_small, lake, budget):
     )
 
 
-@pytest.mark.parametrize("budget", [0, 1 << 40])
-def test_all_present_periods_exported(spark, sf_small, lake, budget):
+def test_all_present_periods_exported(spark, sf_small, lake):
     source = flights.read_source(spark, sf_small)
-    results = export_periods(source, lake, None, rescan_budget_bytes=budget)
+    results = export_periods(source, lake, None)
     assert sum(r.rows_written for r in results) == source.count()
     assert len(results) == source.select("year", "quarter", "month").distinct().count()
 
 
+def test_rows_without_a_period_are_an_error(spark, sf_small, lake):
+    source = flights.read_source(spark, sf_small).limit(5)
+    lost = source.withColumn("month", F.lit(None).cast("int"))
+    with pytest.raises(ValueError, match="5 rows"):
+        export_periods(source.union(lost), lake, None)
+
+
+def test_exported_folder_keeps_all_columns(spark, sf_small, lake):
+    source = flights.read_source(spark, sf_small)
+    month = source.where("year = 2019 and quarter = 1 and month = 2")
+    export_periods(source, lake, [Period(2019, 1, 2)])
+    back = spark.read.csv(f"{lake}/year=2019/quarter=Q1/month=2", header=True, schema=source.schema)
+    assert back.columns == source.columns
+    assert back.count() == month.count()
+    assert not back.exceptAll(month).take(1)
+
+
 def test_plain_and_gzip_files_read_together(spark, lake):
     _write(f"{lake}/year=2020/quarter=Q1/month=1/a.csv", [_row(2020, 1, 1)] * 2)
     _write(f"{lake}/year=2020/quarter=Q1/month=1/b.csv.gz", [_row(2020, 1, 1)] * 3, compress=True)

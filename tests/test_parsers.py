@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plain_rules import split_csv_line
 from tarmac.functions.casts import iso_date_sql, lenient_int_sql, path_key_sql, strict_int_sql
+from tarmac.operators.export import validate_requests
 from tarmac.sources.landed_csv import split_line
 
 INT_CASES = [
@@ -81,3 +82,17 @@ def test_strict_key_rejects_malformed_folder(spark):
     df = spark.createDataFrame([("abc",)], "k string")
     with pytest.raises(Exception, match="malformed integer key"):
         df.select(F.expr(strict_int_sql("k", "k"))).collect()
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_long_quoted_field(spark, closed):
+    text = "x,y" * 40_000
+    line = f'1,"{text}",z' if closed else f'1,"{text}'
+    fields = spark.createDataFrame([(line,)], "line string").select(split_line(F.col("line"))).first()[0]
+    assert fields == (["1", text, "z"] if closed else ["1", text])
+
+
+def test_request_arguments_lose_any_white_space(spark):
+    rows = [(1, "lake", "2019\n", "1", "\t2")]
+    checked = validate_requests(spark.createDataFrame(rows, "request_id long, folder string, year string, quarter string, month string"))
+    assert checked.select("folder_path").first()[0] == "lake/year=2019/quarter=Q1/month=2"
