@@ -30,7 +30,10 @@ _NOT_SPACE = f"[^{_SPACE_CLASS}]+"
 #: Control characters that are white space for ``str.split`` but not for the tokenizers.
 CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: A space that the byte-level split keeps together with the white space around it.
-_LOOSE_SPACE = re.compile(r"\s \s|\s \Z|[\x1c-\x1f]")
+_LOOSE_SPACE = re.compile(r"\s \s|\s \Z|[\x00\x1c-\x1f]")
+_TWO_SPACES = re.compile(r"\s\s")
+#: Tokens never join a letter or digit with a mark after it, so words are kept without the mark.
+_MARK = re.compile(r"(?<=[^\W_])(?=[.,;:!?])")
 
 
 def tokenizer_spec(path: str) -> str:
@@ -67,9 +70,10 @@ class WordEncoder:
         if self.spaced:
             if _LOOSE_SPACE.search(text):
                 return None
-            first, *rest = text.split(" ")
-            return [first, *[" " + word for word in rest]]
-        return None if any(c in text for c in CONTROLS) else text.split()
+            if not _TWO_SPACES.search(text):
+                text = text.replace("\n", "\0\n\0")
+            return _MARK.sub("\0", text).replace(" ", "\0 ").split("\0")
+        return None if any(c in text for c in CONTROLS) else _MARK.sub(" ", text).split()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; none for NULL."""
@@ -211,7 +215,8 @@ class PrefixCounter:
         """Token count of ``text[:i]`` for every i from 0 to the length of the text."""
         text = text or ""
         counts = np.zeros(len(text) + 1, np.int64)
-        words = text.split() if not any(c in text for c in CONTROLS) else re.findall(_NOT_SPACE, text)
+        parts = _MARK.sub(" ", text)
+        words = parts.split() if not any(c in text for c in CONTROLS) else re.findall(_NOT_SPACE, parts)
         if not words:
             return counts
         tables = []
