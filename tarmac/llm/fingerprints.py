@@ -23,7 +23,7 @@ SUBSETS, SUBSET_SHARE = 64, 256
 def _terms(text: Column) -> Column:
     """Distinct words in lower case, sorted."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != "")))
+    return F.array_sort(F.array_distinct(F.array_remove(words, "")))
 
 
 def fit_lexicon(
@@ -36,8 +36,8 @@ def fit_lexicon(
     frequencies, so there are at most ``average d / min_share`` terms.
     """
     total = docs.count()
-    terms = docs.select(F.explode(F.transform(_terms(F.col(text_column)), lambda t: F.xxhash64(t))).alias("term"))
-    counts = terms.groupBy("term").count()
+    terms = docs.select(F.explode(_terms(F.col(text_column))).alias("term"))
+    counts = terms.select(F.xxhash64("term").alias("term")).groupBy("term").count()
     band = counts.where(F.col("count").between(max(2.0, min_share * total), max_share * total))
     subset = F.pmod(F.xxhash64("term"), F.lit(SUBSET_SHARE)).cast("int")
     return band.select("term", subset.alias("subset")).where(F.col("subset") < SUBSETS)
@@ -54,10 +54,10 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_colu
     terms = texts.select(*keys, F.explode(F.array(_terms(F.col(text_column)))).alias("terms")).select(
         *keys,
         F.xxhash64("terms").alias("all_terms"),
-        # One more element keeps texts without a term of the lexicon.
-        F.explode(F.concat(F.transform("terms", lambda t: F.xxhash64(t)), F.array(F.lit(0).cast("bigint")))).alias("term"),
-    )
-    marker = texts.sparkSession.range(1).select(F.col("id").alias("term"), F.lit(-1).alias("subset"))
+        # The empty term keeps texts without a term of the lexicon.
+        F.explode(F.array_append("terms", F.lit(""))).alias("term"),
+    ).withColumn("term", F.xxhash64("term"))
+    marker = texts.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"), F.lit(-1).alias("subset"))
     # The lexicon is bounded, see fit_lexicon.
     known = terms.join(F.broadcast(lexicon.union(marker)), "term")
     # XOR gives a set of distinct terms one hash in any order, as hashing the sorted terms does.
