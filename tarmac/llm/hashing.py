@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes hashed at once; a longer text is hashed alone.
 CHUNK_BYTES = 1 << 20
@@ -153,3 +155,30 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 for h in own:
                     whole = mix(whole ^ h)
                 yield whole[: len(own)]
+
+
+#: Hashes are marked in a table of so many bits (16 MB).  More of them fill it more densely, and
+#: then it lets more others pass; it never turns away a marked one.
+FILTER_BITS = 27
+
+
+def mark_values(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bit table of the 64-bit hashes in a column, of fixed size."""
+    cells = (
+        hashes.select(
+            F.floor(F.col(column).bitwiseAND((1 << FILTER_BITS) - 1) / 64).alias("cell"),
+            F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))").alias("bits"),
+        )
+        .groupBy("cell")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()  # at most 2**(FILTER_BITS - 6) rows
+    )
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether hashes may be in a bit table."""
+    cells = table[(hashes & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)]
+    return cells >> (hashes & np.uint64(63)) & np.uint64(1) != 0

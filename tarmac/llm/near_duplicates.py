@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.hashing import mix, shingle_sets
+from tarmac.llm.hashing import is_marked, mark_values, mix, shingle_sets
 from tarmac.session import materialize
 
 #: Similarity of linked documents, as a fraction of whole numbers to compare exactly.
@@ -155,17 +155,21 @@ def near_duplicates(
     )
     keys = materialize(spark, single.mapInArrow(_index_keys, "key bigint, doc_id bigint"), "index")
     pivots = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
-    # Sort-merge at every size: hot keys can then be split, and pivots grow with the documents.
-    pairs = keys.join(pivots.hint("merge"), "key").where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    pairs = keys.join(pivots, "key").where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     pairs = materialize(spark, pairs.distinct(), "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(is_marked(wanted, batch.column(2).to_numpy().view(np.uint64))))
             sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = kept.join(wanted, "doc_id", "left_semi").mapInArrow(shingles, "doc_id bigint, shingles binary")
+    # Only documents in pairs need their sets.  A bit table picks them without shuffling any text;
+    # the few others that it lets pass find no partner in the joins below.
+    hashed = F.xxhash64("doc_id").alias("hash")
+    wanted = mark_values(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(hashed), "hash")
+    sets = kept.where("doc_id is not null").select("doc_id", "text", hashed)
+    sets = sets.mapInArrow(shingles, "doc_id bigint, shingles binary")
     sets = materialize(spark, sets, "shingles")
     full = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     compared = materialize(spark, full.mapInArrow(_compare, "a bigint, b bigint, linked boolean"), "compared")

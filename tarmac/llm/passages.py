@@ -19,15 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.hashing import Words, chunks
+from tarmac.llm.hashing import Words, chunks, is_marked, mark_values
 from tarmac.session import materialize
 
 PASSAGE_WORDS = 35
 _PHRASE_WORDS = 10
 _PHRASES = PASSAGE_WORDS - _PHRASE_WORDS + 1
-#: Recurring phrases are marked in a table of so many bits (16 MB).  A larger corpus fills it
-#: more densely, and then more windows are counted; the result does not depend on it.
-FILTER_BITS = 27
 
 
 def _spread(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -64,17 +61,7 @@ def _phrase_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _recurring_phrases(texts: DataFrame) -> np.ndarray:
     """A bit table of the phrases that stand in two places or more."""
     counts = texts.select("text").mapInArrow(_phrase_places, "phrase bigint").groupBy("phrase").count()
-    bit = F.col("phrase").bitwiseAND((1 << FILTER_BITS) - 1)
-    cells = (
-        counts.where("count > 1")
-        .select(F.floor(bit / 64).alias("cell"), F.expr("shiftleft(1L, cast(phrase & 63 as int))").alias("bits"))
-        .groupBy("cell")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()  # at most 2**(FILTER_BITS - 6) rows
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return table.view(np.uint64)
+    return mark_values(counts.where("count > 1"), "phrase")
 
 
 def _recurring_windows(texts: DataFrame) -> DataFrame:
@@ -87,8 +74,7 @@ def _recurring_windows(texts: DataFrame) -> DataFrame:
                 windows, bounds = words.windows(PASSAGE_WORDS)
                 rows, starts, hashes = [], [], []
                 for i, _, phrases in _phrases(words):
-                    cells = table[(phrases & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)]
-                    known = np.flatnonzero(cells >> (phrases & np.uint64(63)) & np.uint64(1))
+                    known = np.flatnonzero(is_marked(table, phrases))
                     rows.append(np.full(len(known), row + i))
                     starts.append(known)
                     hashes.append(windows[bounds[i] + known])
