@@ -9,7 +9,6 @@ and SQL functions.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ def _xor(values: Column) -> Column:
 
 
 def _halves(words: Column) -> list[Column]:
-    """Hashes of both halves of a line, for partners of the same length and one word apart."""
+    """Hashes of both halves of a line: two for partners of its length, two for shorter ones."""
     keys = []
     for shorter in (F.size(words), F.size(words) - 1):
         half = F.floor(shorter / 2).cast("int")
@@ -43,18 +42,42 @@ def _halves(words: Column) -> list[Column]:
 
 def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Lines that differ by one word from an earlier line, by their first place."""
-    first = F.struct(*_FIRST).alias("line")
-    halves = distinct.where(F.col("n_words") >= MIN_NEAR_WORDS - 1).select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    lines = distinct.join(halves.join(shared.select("half"), "half").select("hash").distinct(), "hash")
-    wanted = lines.groupBy("row_id").agg(F.collect_set("line_no").alias("wanted"))
+    halves = distinct.where(F.col("n_words") >= MIN_NEAR_WORDS - 1).select(
+        "hash", F.posexplode("halves").alias("side", "half")
+    )
+    full = F.col("side") < 2  # the line has the length that the hash stands for, not one word more
+    shared = halves.groupBy("half").agg(F.count_if(full).alias("n_full"), F.count_if(~full).alias("n_longer"))
+    shared = shared.where("n_full > 0 and n_full + n_longer > 1")
+    partners = (
+        halves.join(shared, "half")
+        .groupBy("hash")
+        .agg(
+            F.bool_or(full & (F.col("n_full") > 1)).alias("same_length"),
+            F.bool_or(~full).alias("one_shorter"),
+        )
+    )
+    wanted = (
+        distinct.join(partners, "hash")
+        .groupBy("row_id")
+        .agg(
+            F.collect_set("line_no").alias("wanted"),
+            F.collect_set(F.when(F.col("same_length"), F.col("line_no"))).alias("same_length"),
+            F.collect_set(F.when(F.col("one_shorter"), F.col("line_no"))).alias("one_shorter"),
+        )
+    )
+    ways = ("same_length", "one_shorter")
     # The texts are dealt by row as in the last join of the job, so Spark shuffles them once.
     words = (
         texts.join(wanted, "row_id")
-        .select("doc_id", "row_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select("doc_id", "row_id", "wanted", F.posexplode("lines").alias("line_no", "text"))
+        .select("doc_id", "row_id", "wanted", *ways, F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select("doc_id", "row_id", "wanted", *ways, F.posexplode("lines").alias("line_no", "text"))
         .where(F.array_contains("wanted", F.col("line_no")))
-        .select(first, F.explode(F.array(_words(F.col("text")))).alias("words"))
+        # The ways to compare a line are kept in its key: every step below then reads the same columns,
+        # and Spark runs what is above only once.
+        .select(
+            F.struct(*_FIRST, *[F.array_contains(way, F.col("line_no")).alias(way) for way in ways]).alias("line"),
+            F.explode(F.array(_words(F.col("text")))).alias("words"),
+        )
         .repartition("line")  # the steps below share this shuffle of a few lines
     )
     # Hashes of the words alone, and of the words at their places.  XOR removes one in one step.
@@ -65,30 +88,36 @@ def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("placed"),
     ).select("*", _xor(F.col("plain")).alias("all_plain"), _xor(F.col("placed")).alias("all_placed"))
     size = F.size("words")
-    replaced = hashed.select("line", F.posexplode("placed").alias("at", "hash"), "all_placed", size.alias("n_words")).select(
-        "line", "at", F.xxhash64("n_words", "at", F.col("all_placed").bitwiseXOR(F.col("hash"))).alias("variant")
+
+    def places(hashes: str, way: str) -> Column:
+        return F.posexplode(F.when(F.col(f"line.{way}"), F.col(hashes)))
+
+    replaced = (
+        hashed.select("line", places("placed", "same_length").alias("at", "hash"), "all_placed", size.alias("n_words"))
+        .select("line", "at", F.xxhash64("n_words", "at", F.col("all_placed").bitwiseXOR(F.col("hash"))).alias("variant"))
     )
-    removed = hashed.select("line", F.posexplode("plain").alias("at", "hash"), "all_plain", size.alias("n_words")).select(
-        "line", "at", F.xxhash64(F.col("n_words") - 1, F.col("all_plain").bitwiseXOR(F.col("hash"))).alias("variant")
+    removed = (
+        hashed.select("line", places("plain", "one_shorter").alias("at", "hash"), "all_plain", size.alias("n_words"))
+        .select("line", "at", F.xxhash64(F.col("n_words") - 1, F.col("all_plain").bitwiseXOR(F.col("hash"))).alias("variant"))
     )
     whole = hashed.select(F.col("line").alias("other"), F.xxhash64(size, "all_plain").alias("variant"))
 
     # Lines that share a variant at one place all differ there only: the earliest stands for all.
-    earliest = replaced.groupBy("variant").agg(F.min("line").alias("other"), F.max("line").alias("last"))
-    earliest = earliest.where("other < last").select("variant", "other")
+    earliest = replaced.groupBy("variant").agg(F.min("line").alias("other"), F.count("*").alias("n"))
+    earliest = earliest.where("n > 1").select("variant", "other")
     pairs = replaced.join(earliest, "variant").where("other < line").select("line", "other", "at", F.lit(1).alias("skip"))
     pairs = pairs.union(removed.join(whole, "variant").select("line", "other", "at", F.lit(0).alias("skip"))).distinct()
 
     def rest(words: str, skip: Column) -> Column:
         return F.slice(words, F.col("at") + skip + 1, F.greatest(F.size(words) - F.col("at") - skip, F.lit(0)))
 
-    ours = words.toDF("line", "words")
-    theirs = words.toDF("other", "other_words")
+    ours = words.select("line", "words")
+    theirs = words.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
     same_start = F.slice("words", F.lit(1), F.col("at")) == F.slice("other_words", F.lit(1), F.col("at"))
     same_end = rest("words", F.lit(1)) == rest("other_words", F.col("skip"))
     enough = F.least(F.size("words"), F.size("other_words")) >= MIN_NEAR_WORDS - 1
     verified = pairs.join(ours, "line").join(theirs, "other").where(same_start & same_end & enough)
-    return verified.select(F.greatest("line", "other").alias("line")).distinct().select("line.*")
+    return verified.select(F.greatest("line", "other").alias("line")).distinct().select(*[f"line.{c}" for c in _FIRST])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -114,13 +143,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     keys = lines.where(F.size("words") >= MIN_WORDS).select(
         F.struct(*_FIRST).alias("line"),
         F.xxhash64("words").alias("hash"),
-        F.xxhash64(F.lit("again"), "words").alias("hash_again"),
         F.size("words").alias("n_words"),
         *[key.alias(f"half_{i}") for i, key in enumerate(_halves(F.col("words")))],
     )
     halves = [f"half_{i}" for i in range(4)]
+    # The hashes of the halves tell apart what one hash of all words may confuse.
     distinct = (
-        keys.groupBy("hash", "hash_again", "n_words", *halves)
+        keys.groupBy("hash", "n_words", *halves)
         .agg(F.min("line").alias("line"))
         .select("line.*", "hash", "n_words", F.array(*halves).alias("halves"))
     )
