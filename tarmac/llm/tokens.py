@@ -19,6 +19,8 @@ import numpy as np
 #: Distinct words that one Python worker remembers, and the longest of them in characters.
 CACHE_WORDS = 1_200_000
 CACHE_CHARS = 64
+#: Starts of words whose prefix counts are remembered: characters of the longest, and how many.
+START_CHARS, MAX_STARTS = 8, 500_000
 
 #: White space as the tokenizers see it (the White_Space property).
 _SPACES = (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -33,7 +35,17 @@ CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _LOOSE_SPACE = re.compile(r"\s \s|\s \Z|[\x00\x1c-\x1f]")
 _TWO_SPACES = re.compile(r"\s\s")
 #: Tokens never join a letter or digit with a mark after it, so words are kept without the mark.
-_MARK = re.compile(r"(?<=[^\W_])(?=[.,;:!?])")
+#: (The lower case of İ ends in a combining dot, which does join.)
+_MARK = re.compile(r"""[.,;:!?*%&$#)"](?<=[^\W_İ].)""")
+
+
+def _fold(text: str) -> str:
+    """Lower case where it changes nothing else: not beside combining characters or special strings."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
 
 
 def tokenizer_spec(path: str) -> str:
@@ -60,6 +72,7 @@ class WordEncoder:
         self.spaced = len(self.tokenizer.encode("a b", add_special_tokens=False).ids) != len(
             self.tokenizer.encode("a  b", add_special_tokens=False).ids
         )
+        self.folds = self._ids(["Ab"]) == self._ids(["ab"])
         self.cache: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -68,12 +81,17 @@ class WordEncoder:
 
     def _words(self, text: str) -> list[str] | None:
         if self.spaced:
-            if _LOOSE_SPACE.search(text):
+            # Single spaces, line ends and empty lines between words need no closer look.
+            plain = " ".join(text.split()) == text.replace("\n\n", " ").replace("\n", " ")
+            plain = plain and "\0" not in text and "\n\n<|" not in text
+            if not plain and _LOOSE_SPACE.search(text):
                 return None
-            if not _TWO_SPACES.search(text):
+            if plain or not _TWO_SPACES.search(text):
                 text = text.replace("\n", "\0\n\0")
-            return _MARK.sub("\0", text).replace(" ", "\0 ").split("\0")
-        return None if any(c in text for c in CONTROLS) else _MARK.sub(" ", text).split()
+            return _MARK.sub("\0\\g<0>", text).replace(" ", "\0 ").split("\0")
+        if any(c in text for c in CONTROLS):
+            return None
+        return _MARK.sub(r" \g<0>", _fold(text) if self.folds else text).split()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; none for NULL."""
@@ -132,6 +150,7 @@ class PrefixCounter:
         self.split = regex.compile(pattern).findall
         self.pairs: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float, float]]] = {}
+        self.starts: dict[str, tuple[str, int, int]] = {}
         self.cache: dict[str, bytes] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float, float]]:
@@ -165,7 +184,15 @@ class PrefixCounter:
         """Token counts of ``piece[:i]`` for i from 1, each closed by the end mark."""
         vocab, apart, end = self.vocab, self._stay_apart, self.end
         last, open_count, closed = [""], [0], []
+        if len(self.starts) > MAX_STARTS:
+            self.starts.clear()
         for i in range(1, len(piece) + 1):
+            # Words that start alike share the first rows of their tables.
+            if i <= START_CHARS and (known := self.starts.get(piece[:i])):
+                last.append(known[0])
+                open_count.append(known[1])
+                closed.append(known[2])
+                continue
             count = 0
             token = None
             for j in range(max(0, i - self.longest), i):
@@ -180,6 +207,8 @@ class PrefixCounter:
             last.append(token or "")
             open_count.append(total if token else 0)
             closed.append(count)
+            if i <= START_CHARS:
+                self.starts[piece[:i]] = last[-1], open_count[-1], count
         return closed
 
     def _by_library(self, word: str) -> list[int]:
@@ -190,7 +219,7 @@ class PrefixCounter:
     def word(self, word: str) -> list[int]:
         """Token counts of ``word[:i]`` for i from 1; ``word`` holds no white space."""
         plain = word.lower() if word.isascii() else self.encoder.tokenizer.normalizer.normalize_str(word)
-        if len(plain) != len(word) or "<|" in word:
+        if len(plain) != len(word) or "İ" in word or "<|" in word:
             return self._by_library(word)  # a cut may change what stands before it
         counts: list[int] = []
         done = 0
@@ -215,7 +244,7 @@ class PrefixCounter:
         """Token count of ``text[:i]`` for every i from 0 to the length of the text."""
         text = text or ""
         counts = np.zeros(len(text) + 1, np.int64)
-        parts = _MARK.sub(" ", text)
+        parts = _MARK.sub(r" \g<0>", _fold(text))
         words = parts.split() if not any(c in text for c in CONTROLS) else re.findall(_NOT_SPACE, parts)
         if not words:
             return counts

@@ -20,6 +20,7 @@ from tarmac.llm.packing import pack_documents
 from tarmac.llm.passages import PASSAGE_WORDS, remove_recurring
 from tarmac.llm.repeated_lines import remove_repeated_lines
 from tarmac.llm.token_counts import token_counts
+from tarmac.llm.tokens import PrefixCounter, WordEncoder, tokenizer_spec
 from tarmac.llm.toxicity import fit_examples, score_documents
 from tarmac.llm.wavelet import WaveletMatrix, find_token, read_documents, write_archive
 
@@ -105,6 +106,24 @@ def test_prefix_counts_match_the_tokenizer(docs, empty):
     assert token_counts(empty, WORD_BPE).count() == 0
 
 
+def test_ids_equal_those_of_the_library():
+    """Invented strings of characters that are easy to cut wrongly: marks, accents, spaces, special strings."""
+    parts = [
+        *"aBéÉßİΣς=<.#*%)$\"&_²٠中\t\x85\x1c\0\u030c\u0338\n", " ", " ", "  ", "\n\n", "\r\n", "'s", "'S", "the", "The", "12",
+        "<|endoftext|>", "<|ENDOFTEXT|>",
+    ]
+    texts = ["".join(_random.choices(parts, k=_random.randrange(12))) for _ in range(20_000)]
+    for file in (WORD_BPE, BYTE_BPE):
+        encoder = WordEncoder(tokenizer_spec(file))
+        found = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for text, expected in zip(texts, found, strict=True):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected.ids, repr(text)
+    counter = PrefixCounter(tokenizer_spec(WORD_BPE))
+    for text in texts[:2000]:
+        cuts = counter.encoder.tokenizer.encode_batch_fast([text[:i] for i in range(len(text) + 1)], add_special_tokens=False)
+        assert counter.prefixes(text).tolist() == [len(c.ids) for c in cuts], repr(text)
+
+
 def test_packing_keeps_every_id_once(docs, empty):
     from tokenizers import Tokenizer
 
