@@ -146,8 +146,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
             for toxic, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 found[toxic > 0.5].update(text_terms(text).keys())
                 found[toxic > 0.5][""] += 1
-        rows = [(term, found[True][term], found[False][term]) for term in found[True]] + [("", 0, found[False][""])]
-        rows += [(term, 0, n) for term, n in found[False].items() if n > 1 and term and term not in found[True]]
+        rows = [(term, found[True][term], found[False][term]) for term in {"", *found[True], *found[False]}]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)]
         yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "other"])
 

@@ -235,3 +235,17 @@ def test_toxicity_on_held_out_documents(spark, empty):
     assert np.allclose(index.nearest(columns, values)[1], sorted(every, reverse=True)[:15])
     assert score_documents(empty, index).count() == 0
     assert fit_examples(empty, docs.where("false")).score("any") == (0.0, [], [])
+
+
+def test_toxicity_terms_do_not_depend_on_partitions(spark):
+    # Made-up documents: "common" is in all toxic ones and in every eighth other one, "insult" in toxic ones alone.
+    rows = []
+    for i in range(200):
+        toxic = int(i % 5 == 0)
+        rows.append((i, _prose(5) + " common" * (toxic or i % 10 == 2) + " insult" * toxic, toxic))
+    models = []
+    for parts in (1, 100):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "doc_id long, text string, toxic int")
+        models.append(fit_examples(docs, docs.select("doc_id", "toxic")).idf)
+    assert models[0] == models[1]
+    assert "insult" in models[0] and "common" not in models[0]
