@@ -1,7 +1,9 @@
 """Toxicity scores from the nearest labelled examples, with the evidence for each score.
 
 Texts are compared by TF-IDF cosine over terms that mark toxic examples: words, and the first
-letters of longer words for inflected languages.  The nearest examples are found exactly,
+letters of longer words for inflected languages.  Other words count neither in the cosine nor in
+the length of a text, as texts on the same subject would come before toxic ones.  The nearest
+examples are found exactly,
 through an inverted index that keeps the largest weight of every term in every block of
 examples: blocks whose bound cannot reach the nearest ones found so far are never opened.
 """
