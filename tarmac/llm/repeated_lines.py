@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tarmac.session import materialize
 
-#: Shorter lines always stay: headings, list marks, closing brackets.
-MIN_WORDS = 5
+#: Lines without a letter or digit stay if they have fewer marks: closing brackets, rules, empty lines.
+MIN_MARKS = 5
 #: Lines from this length on are also compared for near copies.
 MIN_NEAR_WORDS = 8
 
@@ -26,6 +26,10 @@ def _words(line: Column) -> Column:
     return F.split(F.trim(line), r"\s+")
 
 
+def _can_repeat(line: Column) -> Column:
+    return line.rlike(r"[\p{L}\p{N}]") | (F.size(_words(line)) >= MIN_MARKS)
+
+
 def _xor(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
 
@@ -123,11 +127,10 @@ def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that repeat an earlier one; all columns are kept.
 
-    Earlier means a smaller id, then a smaller line number.  A line of at least
-    ``MIN_WORDS`` words goes if the same line, apart from white space, stands earlier.  A line
-    of ``MIN_NEAR_WORDS`` or more also goes if a line stands earlier that has one word more,
-    one less or one other.  Shorter lines stay.  ``n_lines`` and ``n_removed`` count the
-    lines of each text.
+    Earlier means a smaller id, then a smaller line number.  A line that holds a word, or at
+    least ``MIN_MARKS`` marks, goes if the same line, apart from white space, stands earlier.
+    A line of ``MIN_NEAR_WORDS`` or more also goes if a line stands earlier that has one word
+    more, one less or one other.  ``n_lines`` and ``n_removed`` count the lines of each text.
 
     NULL texts stay NULL and have no lines; an empty text has one empty line.  Rows that
     repeat both id and text are one document and stay alike.  NULL ids come first.  ``docs``
@@ -137,10 +140,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     own = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(names)]
     docs = docs.select(*names).toDF(*own)
     texts = docs.select("*", F.xxhash64("doc_id", "text").alias("row_id"))
-    lines = texts.select("doc_id", "row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")).select(
-        *_FIRST, F.explode(F.array(_words(F.col("text")))).alias("words")
-    )
-    keys = lines.where(F.size("words") >= MIN_WORDS).select(
+    lines = texts.select("doc_id", "row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = lines.where(_can_repeat(F.col("text"))).select(*_FIRST, F.explode(F.array(_words(F.col("text")))).alias("words"))
+    keys = lines.select(
         F.struct(*_FIRST).alias("line"),
         F.xxhash64("words").alias("hash"),
         F.size("words").alias("n_words"),
@@ -158,7 +160,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = distinct.join(near, list(_FIRST), "left_anti").groupBy("row_id").agg(F.collect_set("line_no").alias("kept"))
 
     def stays(line: Column, number: Column) -> Column:
-        return F.coalesce(F.array_contains("kept", number), F.lit(False)) | (F.size(_words(line)) < MIN_WORDS)
+        return F.coalesce(F.array_contains("kept", number), F.lit(False)) | ~_can_repeat(line)
 
     joined = texts.join(kept, "row_id", "left")
     split = joined.select(*docs.columns, "kept", F.explode(F.array(F.split("text", "\n"))).alias("__all"))

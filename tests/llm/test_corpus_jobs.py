@@ -192,12 +192,19 @@ def test_repeated_lines(spark, empty):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, row_id string")
     rows = {r.doc_id: (r.text, r.n_lines, r.n_removed, r.row_id) for r in remove_repeated_lines(docs).collect()}
     assert rows == {
-        0: (texts[0], 2, 0, "x"), 1: ("short one", 2, 1, "x"), 2: ("", 1, 1, "x"), 3: ("", 1, 1, "x"), 4: ("", 1, 1, "x"),
+        0: (texts[0], 2, 0, "x"), 1: ("", 2, 2, "x"), 2: ("", 1, 1, "x"), 3: ("", 1, 1, "x"), 4: ("", 1, 1, "x"),
         5: (texts[5], 1, 0, "x"), 6: (None, 0, 0, "x"), 7: ("", 1, 0, "x"), 8: ("", 1, 1, "x"),
     }
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_short_lines(spark):
+    texts = ["All rights reserved.\n}\n\nMenu", " All rights  reserved.\n}\n\nMenus\nMenu", "one two three four five six\n- - - - -\n- - - - -"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert rows == {0: (texts[0], 0), 1: ("}\n\nMenus", 2), 2: ("one two three four five six\n- - - - -", 1)}
+
+
 def test_license_notices(spark, empty):
     texts = ["Intro\nReleased under the MIT License.\nEnd", "Licensed under CC BY-NC 4.0", None, "", "no licence here"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
