@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 #: Shares of all documents between which a term's document frequency must lie: inverse document
 #: frequencies of about 2 to 7.
 MIN_SHARE, MAX_SHARE = 0.001, 0.135
-#: Random parts of the lexicon, each with one of so many terms.  Small parts are rarely touched by
-#: an edit; terms that fall in none are left out.
-SUBSETS, SUBSET_SHARE = 64, 256
+#: Random parts that the whole lexicon is dealt into.  Small parts are rarely touched by an edit.
+SUBSETS = 256
+#: Subsets that are hashed side by side in one row.
+_WIDTH = 64
 
 
 def _terms(text: Column) -> Column:
@@ -39,8 +40,7 @@ def fit_lexicon(
     terms = docs.select(F.explode(_terms(F.col(text_column))).alias("term"))
     counts = terms.select(F.xxhash64("term").alias("term")).groupBy("term").count()
     band = counts.where(F.col("count").between(max(2.0, min_share * total), max_share * total))
-    subset = F.pmod(F.xxhash64("term"), F.lit(SUBSET_SHARE)).cast("int")
-    return band.select("term", subset.alias("subset")).where(F.col("subset") < SUBSETS)
+    return band.select("term", F.pmod(F.xxhash64("term"), F.lit(SUBSETS)).cast("int").alias("subset"))
 
 
 def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
@@ -61,9 +61,15 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_colu
     # The lexicon is bounded, see fit_lexicon.
     known = terms.join(F.broadcast(lexicon.union(marker)), "term")
     # XOR gives a set of distinct terms one hash in any order, as hashing the sorted terms does.
-    parts = [F.bit_xor(F.when(F.col("subset") == i, F.col("term")).otherwise(0)).alias(f"part_{i}") for i in range(SUBSETS)]
-    hashes = known.groupBy(*keys, "all_terms").agg(*parts)
-    return hashes.select(*keys, F.array("all_terms", *[f"part_{i}" for i in range(SUBSETS)]).alias("fingerprint"))
+    place = F.pmod("subset", F.lit(_WIDTH))
+    parts = [F.bit_xor(F.when(place == i, F.col("term")).otherwise(0)).alias(f"part_{i}") for i in range(_WIDTH)]
+    group = F.floor(F.col("subset") / _WIDTH).cast("int").alias("group")  # -1 for the marker
+    rows = known.select(*keys, "all_terms", "term", "subset", group).groupBy(*keys, "all_terms", "group").agg(*parts)
+    hashes = F.struct("group", F.array(*[f"part_{i}" for i in range(_WIDTH)]).alias("parts"))
+    whole = rows.groupBy(*keys, "all_terms").agg(F.map_from_entries(F.collect_list(hashes)).alias("found"))
+    none = F.array_repeat(F.lit(0).cast("bigint"), _WIDTH)
+    found = [F.coalesce(F.try_element_at("found", F.lit(i)), none) for i in range(SUBSETS // _WIDTH)]
+    return whole.select(*keys, F.concat(F.array("all_terms"), *found).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

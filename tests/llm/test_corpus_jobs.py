@@ -222,6 +222,12 @@ def test_fingerprints_follow_the_text(docs, empty):
     assert fingerprint(empty, fit_lexicon(docs), ["doc_id"]).count() == 0
 
 
+def test_every_lexicon_term_reaches_a_fingerprint(spark):
+    docs = spark.createDataFrame([(i, f"term{i % 40}") for i in range(80)], "doc_id long, text string")
+    prints = fingerprint(docs, fit_lexicon(docs, 0.0, 1.0), ["doc_id"]).collect()
+    assert [sum(h != 0 for h in row.fingerprint[1:]) for row in prints] == [1] * 80
+
+
 def test_toxicity_on_held_out_documents(spark, empty):
     # Made-up documents; the toxic ones hold invented insults.
     insults = [f"badword{i}" for i in range(8)]
