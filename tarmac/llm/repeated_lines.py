@@ -9,7 +9,7 @@ and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import materialize
@@ -57,19 +57,20 @@ def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("hash")
         .agg(
             F.bool_or(full & (F.col("n_full") > 1)).alias("same_length"),
-            F.bool_or(~full).alias("one_shorter"),
+            # The word too many stands after a common first half, or before a common last half.
+            F.bool_or(F.col("side") == 2).alias("word_after"),
+            F.bool_or(F.col("side") == 3).alias("word_before"),
         )
     )
+    ways = ("same_length", "word_after", "word_before")
     wanted = (
         distinct.join(partners, "hash")
         .groupBy("row_id")
         .agg(
             F.collect_set("line_no").alias("wanted"),
-            F.collect_set(F.when(F.col("same_length"), F.col("line_no"))).alias("same_length"),
-            F.collect_set(F.when(F.col("one_shorter"), F.col("line_no"))).alias("one_shorter"),
+            *[F.collect_set(F.when(F.col(way), F.col("line_no"))).alias(way) for way in ways],
         )
     )
-    ways = ("same_length", "one_shorter")
     # The texts are dealt by row as in the last join of the job, so Spark shuffles them once.
     words = (
         texts.join(wanted, "row_id")
@@ -84,27 +85,47 @@ def _near_copies(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         )
         .repartition("line")  # the steps below share this shuffle of a few lines
     )
-    # Hashes of the words alone, and of the words at their places.  XOR removes one in one step.
+    # Hashes of the words at their places, and one place further to the front.  XOR removes one in one step.
+    size = F.size("words")
     hashed = words.select(
         "line",
-        "words",
-        F.transform("words", lambda w: F.xxhash64(w)).alias("plain"),
+        size.alias("n_words"),
         F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("placed"),
-    ).select("*", _xor(F.col("plain")).alias("all_plain"), _xor(F.col("placed")).alias("all_placed"))
-    size = F.size("words")
-
-    def places(hashes: str, way: str) -> Column:
-        return F.posexplode(F.when(F.col(f"line.{way}"), F.col(hashes)))
-
-    replaced = (
-        hashed.select("line", places("placed", "same_length").alias("at", "hash"), "all_placed", size.alias("n_words"))
-        .select("line", "at", F.xxhash64("n_words", "at", F.col("all_placed").bitwiseXOR(F.col("hash"))).alias("variant"))
-    )
+        F.transform("words", lambda w, i: F.xxhash64(w, i - 1)).alias("moved"),
+    ).select("*", _xor(F.col("placed")).alias("all_placed"), _xor(F.col("moved")).alias("all_moved"))
+
+    replaced = hashed.select(
+        "line", F.posexplode(F.when(F.col("line.same_length"), F.col("placed"))).alias("at", "hash"), "all_placed", "n_words"
+    ).select("line", "at", F.xxhash64("n_words", "at", F.col("all_placed").bitwiseXOR(F.col("hash"))).alias("variant"))
+
+    # Without the word at one place, the words after it move up.  Going along the line, each place
+    # changes the hash of the rest by one word, so a running XOR gives every variant.
+    half = F.floor((F.col("n_words") - 1) / 2).cast("int")
+    after, before = F.col("line.word_after"), F.col("line.word_before")
+    start = F.when(before, 0).otherwise(half)
+    stop = F.when(after, F.col("n_words")).otherwise(F.col("n_words") - half)
+    steps = F.zip_with("placed", "moved", lambda p, m: F.struct(p.alias("placed"), p.bitwiseXOR(m).alias("step")))
+    running = Window.partitionBy("line").orderBy("at")  # no more rows than the line has words
     removed = (
-        hashed.select("line", places("plain", "one_shorter").alias("at", "hash"), "all_plain", size.alias("n_words"))
-        .select("line", "at", F.xxhash64(F.col("n_words") - 1, F.col("all_plain").bitwiseXOR(F.col("hash"))).alias("variant"))
+        hashed.where(after | before)
+        .select("line", "n_words", "all_moved", start.alias("start"), stop.alias("stop"), steps.alias("steps"))
+        .select(
+            "line",
+            "n_words",
+            "start",
+            _xor(F.transform(F.slice("steps", F.lit(1), F.col("start")), lambda s: s["step"])).bitwiseXOR(F.col("all_moved")).alias("base"),
+            F.posexplode(F.slice("steps", F.col("start") + 1, F.col("stop") - F.col("start"))).alias("at", "word"),
+        )
+        .select(
+            "line",
+            (F.col("start") + F.col("at")).alias("at"),
+            F.xxhash64(
+                F.col("n_words") - 1,
+                F.col("base").bitwiseXOR(F.bit_xor("word.step").over(running)).bitwiseXOR(F.col("word.placed")),
+            ).alias("variant"),
+        )
     )
-    whole = hashed.select(F.col("line").alias("other"), F.xxhash64(size, "all_plain").alias("variant"))
+    whole = hashed.select(F.col("line").alias("other"), F.xxhash64("n_words", "all_placed").alias("variant"))
 
     # Lines that share a variant at one place all differ there only: the earliest stands for all.
     earliest = replaced.groupBy("variant").agg(F.min("line").alias("other"), F.count("*").alias("n"))
