@@ -25,7 +25,7 @@ from tarmac.llm.tokens import tokenizer_spec
 #: Characters cut and encoded at once; a longer text is handled alone.
 CHUNK_CHARS = 1 << 20
 #: Distinct fragments that one Python worker remembers, and the longest of them in bytes.
-CACHE_FRAGMENTS, CACHE_BYTES = 1_000_000, 64
+CACHE_FRAGMENTS, CACHE_BYTES = 400_000, 64
 
 #: The pieces that the vocabulary's merges stay inside: contractions, letters, single digits, the rest.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -242,20 +242,26 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids_column: str = "token_id
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
-        names = [""] * (max(tokenizer.get_vocab().values()) + 1)
-        for token, number in tokenizer.get_vocab().items():
+        data = json.loads(spec)
+        known = data["model"]["vocab"] | {t["content"]: t["id"] for t in data["added_tokens"]}
+        names = [""] * (max(known.values()) + 1)
+        for token, number in known.items():
             names[number] = token
+        if data["decoder"] is None:
+            decoded = None
+        else:
+            from tokenizers import Tokenizer
+
+            decoded = Tokenizer.from_str(spec).decode_batch
+        del data, known
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids = [i or [] for i in part.column(len(kept)).to_pylist()]
-                if tokenizer.decoder is None:
+                if decoded is None:
                     texts = [" ".join(map(names.__getitem__, i)) for i in ids]
                 else:
-                    texts = tokenizer.decode_batch(ids, skip_special_tokens=False)
+                    texts = decoded(ids, skip_special_tokens=False)
                 arrays = [*part.columns[:-1], pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays(arrays, [*part.schema.names[:-1], "text"])
 
