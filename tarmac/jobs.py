@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
         members.try_cast_date,
         members.member_upsert,
         members.model_dimension,
+        members.member_history,
         members.member_tier_counts,
         bookings.ingest_json,
         bookings.conform_types,
@@ -64,6 +65,7 @@ JOBS: dict[str, Job] = {
         bookings.model_kpis,
         bookings.booking_flight_match,
         bookings.member_booking_activity,
+        bookings.bookings_by_member_tier,
         bookings.late_booking_lines,
         bookings.booking_field_profile,
         documents.directory_table,

@@ -4,20 +4,19 @@ Each period (year, quarter, month) is written to ``year=Y/quarter=Qq/month=m`` (
 unpadded) as headed CSV holding every column of the source, the partition keys included, so
 a reader that takes fields by position sees the same columns as the source table.
 
-Each folder is its own write: an overwrite of just that folder, so its earlier files are
-replaced and an empty period leaves a header-only file (no data rows).  There is no
-shuffle; each task writes its own headed file, so a month holding a third of all rows is
-still split across many tasks.  Row counts are observed during the write.
-
-Exporting several periods of a large source reads it once: the selected rows are first
-written to a Parquet staging area partitioned by period (one scan, no shuffle), then each
-folder's write reads only its own staged partition.  When Spark's size estimate of the
-source times the number of folders is small, each folder's write filters the source
-directly instead (the filter is pushed into the scan).  Folders are written concurrently.
+There is no shuffle; each task writes its own headed files, so a month holding a third of all
+rows is still split across many tasks.
+
+Exporting several periods writes the selected rows once, as CSV partitioned by period under the
+session's workspace, and then moves each period's folder to its place in the lake.  Folders that
+are there already, and those of periods without rows, are overwritten one by one instead: their
+earlier files are replaced, and an empty period leaves a header-only file (no data rows).  Such
+rows are first staged in Parquet partitioned by period, so the source is still read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.session import list_data_files, remove_own_folder, rename, run_folder
+from tarmac.session import exists, list_data_files, mkdirs, remove_own_folder, rename, run_folder
 from tarmac.sources.csv_format import LAKE_FORMAT, CsvFormat, csv_writer
 
 
@@ -112,27 +111,68 @@ def export_periods(
 ) -> list[ExportResult]:
     """Export several periods, each replacing only its own folder; ``None`` means all present.
 
-    The source is scanned once, into a staging folder under the session's workspace that is
-    partitioned by period; each lake folder is then written from its own partition.  This call
-    makes the staging folder and removes it when the export is done.  When all periods are
-    exported, rows without a period are an error.
+    New folders are written once and moved into place; folders that exist are overwritten (see
+    the module's description).  This call makes its staging folders itself and removes them when
+    the export is done.  When all periods are exported, rows without a period are an error.
     """
     if periods is not None and not periods:
         return []
     spark = source.sparkSession
-    staging = run_folder(spark, "export-staging")
     selected = source if periods is None else _select_periods(source, periods, keys)
-    tagged = selected.select("*", *[F.col(k).cast("int").alias(s) for k, s in zip(keys, _STAGED, strict=True)])
+    rows = period_counts(selected, keys)
+    wanted = sorted(set(periods)) if periods is not None else sorted(rows)
+    root = lake_root.rstrip("/")
+    fresh = [p for p in wanted if rows.get(p) and not exists(spark, f"{root}/{p.folder}")]
+    replaced = [p for p in wanted if p not in set(fresh)]
+    done = _write_fresh(selected, root, fresh, fmt, keys)
+    if replaced:
+        done += _replace(_select_periods(source, replaced, keys), root, replaced, fmt, keys, max_parallel)
+    return sorted((ExportResult(p.folder, p, rows.get(p, 0)) for p in done), key=lambda r: r.period)
+
+
+def _tagged(rows: DataFrame, keys: tuple[str, str, str]) -> DataFrame:
+    return rows.select("*", *[F.col(k).cast("int").alias(s) for k, s in zip(keys, _STAGED, strict=True)])
+
+
+def _write_fresh(
+    source: DataFrame, root: str, periods: list[Period], fmt: CsvFormat, keys: tuple[str, str, str]
+) -> list[Period]:
+    """Write all periods in one job, then move each one's folder to its place, where none is yet."""
+    if not periods:
+        return []
+    spark = source.sparkSession
+    staging = run_folder(spark, "export-staging")
+    try:
+        rows = _tagged(_select_periods(source, periods, keys), keys)
+        csv_writer(rows, fmt).partitionBy(*_STAGED).mode("errorifexists").csv(staging)
+        for period in periods:
+            values = zip(_STAGED, (period.year, period.quarter, period.month), strict=True)
+            written = "/".join([staging, *[f"{name}={value}" for name, value in values]])
+            mkdirs(spark, f"{root}/{period.folder}".rpartition("/")[0])
+            if not rename(spark, written, f"{root}/{period.folder}"):
+                raise OSError(f"could not move the exported rows to {root}/{period.folder}")
+    finally:
+        remove_own_folder(spark, staging)
+    return periods
+
+
+def _replace(
+    source: DataFrame, root: str, periods: list[Period], fmt: CsvFormat, keys: tuple[str, str, str], max_parallel: int
+) -> list[Period]:
+    """Overwrite the folder of each period with its rows, which may be none."""
+    spark = source.sparkSession
+    staging = run_folder(spark, "export-staging")
+    tagged = _tagged(source, keys)
     try:
         tagged.write.partitionBy(*_STAGED).mode("errorifexists").parquet(staging)
         staged = spark.read.schema(tagged.schema).parquet(staging)
-        wanted = sorted(set(periods)) if periods is not None else periods_present(staged, _STAGED)
 
-        def one(period: Period) -> ExportResult:
+        def one(period: Period) -> Period:
             rows = staged.where(period_filter(period, _STAGED)).select(*source.columns)
-            return export_period(rows, lake_root, period, fmt, keys)
+            csv_writer(rows, fmt).mode("overwrite").csv(f"{root}/{period.folder}")
+            return period
 
-        return _in_parallel(one, wanted, max_parallel)
+        return in_parallel(one, periods, max_parallel)
     finally:
         remove_own_folder(spark, staging)
 
@@ -150,25 +190,26 @@ def _select_periods(source: DataFrame, periods: list[Period], keys: tuple[str, s
     )
 
 
-def _in_parallel(job, periods: list[Period], max_parallel: int) -> list[ExportResult]:
-    if not periods:
+def in_parallel(job: Callable, items: list, max_parallel: int = 16) -> list:
+    """Run one Spark job per item, several at a time; results in the order of the items."""
+    if not items:
         return []
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(periods)))) as pool:
-        return list(pool.map(job, periods))
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
+        return list(pool.map(job, items))
 
 
 _STAGED = ("__period_year", "__period_quarter", "__period_month")
 
 
-def periods_present(source: DataFrame, keys: tuple[str, str, str] = ("year", "quarter", "month")) -> list[Period]:
-    """Distinct periods of ``source``; bounded by the calendar, not by rows.
+def period_counts(source: DataFrame, keys: tuple[str, str, str] = ("year", "quarter", "month")) -> dict[Period, int]:
+    """Rows of each period of ``source``; bounded by the calendar, not by rows.
 
     Rows whose period has a NULL part belong to no folder and raise an error.
     """
     counts = source.groupBy(*[F.col(k).cast("int").alias(f"key_{i}") for i, k in enumerate(keys)]).count().collect()
     if lost := sum(r["count"] for r in counts if None in tuple(r)):
         raise ValueError(f"{lost} rows have no complete period ({', '.join(keys)})")
-    return sorted(Period(*r[:3]) for r in counts)
+    return {Period(*r[:3]): r["count"] for r in counts}
 
 
 def results_frame(spark: SparkSession, results: list[ExportResult], folder_prefix: str = "") -> DataFrame:

@@ -276,7 +276,7 @@ def current_bookings(lines: DataFrame) -> DataFrame:
     """One row per booking: the state after its latest event, and its distinct event count.
 
     Besides the current-state columns the result keeps the chosen event's ``passengers``
-    count and its ``line`` text.  Equal texts carry equal content, so choosing among all
+    count and its ``line`` text, and ``booked_at``, the time of the booking's earliest event.  Equal texts carry equal content, so choosing among all
     landings gives the same event as choosing among distinct texts with their latest
     landing.  Distinct texts are counted by their SHA-256 digest, so long lines are not
     shuffled for the count.
@@ -285,7 +285,9 @@ def current_bookings(lines: DataFrame) -> DataFrame:
     order = F.struct("event_ts", "landed_at", "file_name", "line_no")
     chosen = F.struct("event_type", "event_ts", *CURRENT_COLUMNS, "passengers", "line")
     per_ref = events.groupBy("booking_ref").agg(
-        F.max_by(chosen, order).alias("c"), F.count_distinct(F.sha2("line", 256)).alias("events")
+        F.max_by(chosen, order).alias("c"),
+        F.count_distinct(F.sha2("line", 256)).alias("events"),
+        F.min("event_ts").alias("booked_at"),
     )
     return per_ref.select(
         "booking_ref",
@@ -295,6 +297,7 @@ def current_bookings(lines: DataFrame) -> DataFrame:
         *[F.col(f"c.{c}").alias(c) for c in CURRENT_COLUMNS],
         F.col("c.passengers").alias("passengers"),
         F.col("c.line").alias("line"),
+        "booked_at",
     )
 
 
@@ -428,6 +431,52 @@ def member_booking_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return member_activity(read_current_members(spark, sf_dir), current)
 
 
+def _utc(instant: Column) -> Column:
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+
+
+def tier_when_booked(current: DataFrame, periods: DataFrame) -> DataFrame:
+    """Live bookings and US-dollar revenue per UTC month of booking and the tier held then.
+
+    A booking belongs to the one period of its customer that covers ``booked_at``; without one,
+    or with a period without tier, its tier is NULL.  Periods are spread over the months that
+    they touch, and bookings meet them by member and month.  So a customer with very many
+    bookings or periods is dealt to many tasks, and no booking is counted twice.
+    """
+    live = current.where(is_live(F.col("status"))).select(
+        "booking_ref", "customer_id", "amount", "currency", "booked_at", F.trunc(_utc(F.col("booked_at")), "month").alias("month")
+    )
+    live = materialize(current.sparkSession, live, "live-bookings")
+    last = live.agg(F.max("month")).first()[0]
+    end = F.coalesce(F.trunc(_utc(F.col("valid_to")), "month"), F.lit(last))
+    begin = F.trunc(_utc(F.col("valid_from")), "month")
+    months = F.when(begin <= end, F.sequence(begin, end, F.expr("interval 1 month")))
+    held = periods.select("member_id", "valid_from", "valid_to", F.col("tier").alias("held"), F.explode(months).alias("held_month"))
+    covers = (
+        (F.col("customer_id") == F.col("member_id"))
+        & (F.col("month") == F.col("held_month"))
+        & (F.col("valid_from") <= F.col("booked_at"))
+        & (F.col("valid_to").isNull() | (F.col("booked_at") < F.col("valid_to")))
+    )
+    revenue = F.sum(F.when(F.col("currency") == "USD", F.col("amount")))
+    return (
+        live.join(held, covers, "left")
+        .groupBy(F.year("month").alias("year"), F.month("month").alias("month"), F.col("held").alias("tier"))
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.coalesce(revenue, F.lit(0)).cast("decimal(20,2)").alias("revenue_usd"),
+        )
+    )
+
+
+def bookings_by_member_tier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly bookings and revenue by the tier the customer held when booking, not today's."""
+    from tarmac.plans.members import member_periods, member_records, read_member_lines
+
+    periods = member_periods(member_records(read_member_lines(spark, sf_dir)))
+    return tier_when_booked(current_bookings(read_booking_lines(spark, sf_dir)), periods)
+
+
 def late_booking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC landing day: valid lines, lines landing over a day late, and the largest lag."""
     events = valid_events(read_booking_lines(spark, sf_dir))
@@ -595,6 +644,25 @@ WHERE COALESCE(b.status, '') <> 'cancelled'
 """
 
 
+def _bookings_by_member_tier_sql() -> str:
+    from tarmac.plans.members import current_members_ctes
+
+    return BOOKING_LINES_SQL + ", " + current_members_ctes() + """
+, booked AS (SELECT booking_ref, MIN(event_ts) AS booked_at FROM events GROUP BY booking_ref)
+SELECT CAST(year(timezone('UTC', k.booked_at)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', k.booked_at)) AS INTEGER) AS month, p.tier, COUNT(*) AS bookings,
+       CAST(COALESCE(SUM(b.amount) FILTER (WHERE b.currency = 'USD'), 0) AS DECIMAL(20,2)) AS revenue_usd
+FROM current_bookings b JOIN booked k USING (booking_ref)
+LEFT JOIN periods p ON p.member_id = b.customer_id AND p.valid_from <= k.booked_at
+  AND (p.valid_to IS NULL OR k.booked_at < p.valid_to)
+WHERE COALESCE(b.status, '') <> 'cancelled'
+GROUP BY 1, 2, 3
+"""
+
+
+BOOKINGS_BY_MEMBER_TIER_SQL = _bookings_by_member_tier_sql()
+
+
 def _member_booking_activity_sql() -> str:
     from tarmac.plans.members import current_members_ctes
 

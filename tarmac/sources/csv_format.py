@@ -66,9 +66,9 @@ def positional_schema(width: int) -> T.StructType:
 
 
 def read_records(
-    spark: SparkSession, location: str, fmt: CsvFormat, width: int, recursive: bool = True
+    spark: SparkSession, location: str | list[str], fmt: CsvFormat, width: int, recursive: bool = True
 ) -> DataFrame:
-    """Raw records of every CSV file under ``location``, fields ``c1``…``c<width>`` as text.
+    """Raw records of every CSV file under ``location`` (one or more), fields ``c1``…``c<width>`` as text.
 
     Codecs are chosen per file from its extension, so plain and compressed files can sit
     side by side.  Null tokens are not applied here; see :meth:`CsvFormat.null_if`.

@@ -56,6 +56,8 @@ CASES = {
     "member_upsert": (members.member_upsert, members.MEMBER_UPSERT_SQL),
     "model_dimension": (members.model_dimension, members.MODEL_DIMENSION_SQL),
     "member_tier_counts": (members.member_tier_counts, members.MEMBER_TIER_COUNTS_SQL),
+    "member_history": (members.member_history, members.MEMBER_HISTORY_SQL),
+    "bookings_by_member_tier": (bookings.bookings_by_member_tier, bookings.BOOKINGS_BY_MEMBER_TIER_SQL),
     "ingest_json": (bookings.ingest_json, bookings.INGEST_JSON_SQL),
     "conform_nulls": (bookings.conform_nulls, bookings.CONFORM_NULLS_SQL),
     "conform_types": (bookings.conform_types, bookings.CONFORM_TYPES_SQL),
