@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import bookings, documents, flight_stats, flights, members
+from tarmac.streaming import monthly_curation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
         bookings.bookings_by_member_tier,
         bookings.late_booking_lines,
         bookings.booking_field_profile,
+        monthly_curation.curation_by_month,
         documents.directory_table,
         documents.stage_change_stream,
         documents.pdf_extract_text,

@@ -106,7 +106,7 @@ def sync_lake(source: DataFrame, lake_root: str, fmt: CsvFormat = LAKE_FORMAT) -
 
 # Compaction --------------------------------------------------------------------------------
 
-#: A folder has at most one file for each started ``FILE_BYTES``, and no file above ``MAX_FILE_BYTES``.
+#: A folder has at most one file for each started ``FILE_BYTES``, and none above ``MAX_FILE_BYTES`` (at least twice as much).
 FILE_BYTES, MAX_FILE_BYTES = 64 << 20, 256 << 20
 #: Where replacements are kept until they are in place; readers of the lake skip such names.
 _JOURNAL = "_compaction"

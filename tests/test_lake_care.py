@@ -83,8 +83,8 @@ def test_compaction_keeps_rows_and_good_folders(spark, lake, source):
     assert text.startswith(",".join(source.columns) + "\n") and text.count('2019-01-01,"",NULL,0\n') == 1
     lake_care.compact_lake(spark, lake)
     assert _files(lake) == after
-    # Smaller bounds: several files, none of them too large.
-    lake_care.compact_lake(spark, lake, file_bytes=100, max_file_bytes=150)
+    # Smaller bounds: several files.
+    lake_care.compact_lake(spark, lake, file_bytes=50, max_file_bytes=100)
     assert _rows(spark, lake, source) == rows
     assert len([f for f in _files(lake) if "month=1" in f]) > 1
 
