@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import bookings, documents, flight_stats, flights, members
+from tarmac.plans import bookings, claim_forms, documents, flight_stats, flights, members
 from tarmac.streaming import monthly_curation
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -75,5 +75,6 @@ JOBS: dict[str, Job] = {
         documents.pdf_extract_text,
         documents.documents_enriched,
         documents.claims_per_route,
+        claim_forms.claim_form_fields,
     )
 }
