@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 MIN_SHARE, MAX_SHARE = 0.001, 0.135
 #: Random parts that the whole lexicon is dealt into.  Small parts are rarely touched by an edit.
 SUBSETS = 256
-#: Subsets that are hashed side by side in one row.
-_WIDTH = 64
+#: An element of a fingerprint holds its subset in the upper bits and the subset's hash below.
+_HASH_BITS = 56
 
 
 def _terms(text: Column) -> Column:
     """Distinct words in lower case, sorted."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.array_sort(F.array_distinct(F.array_remove(words, "")))
+    return F.sort_array(F.array_distinct(F.array_remove(words, "")))
 
 
 def fit_lexicon(
@@ -46,30 +46,27 @@ def fit_lexicon(
 def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
     """Fingerprints of texts: the ``keys``, which tell the rows apart, and ``fingerprint``.
 
-    The first element hashes all terms of a text; each other one hashes the terms from one
-    subset of the lexicon, and is 0 if the text has none.  Equal texts have equal
-    fingerprints, and so have texts with the same set of terms.  NULL counts as empty.  Rows
-    with equal keys and equal texts become one; NULL keys are values like any other.
+    The first element hashes all terms of a text.  Each other one belongs to a subset of the
+    lexicon and hashes the terms that the text has from it; subsets without any are left out.
+    Equal texts have equal fingerprints, and so have texts with the same set of terms.  NULL
+    counts as empty.  Rows with equal keys and equal texts become one; NULL keys are values
+    like any other.  Texts that are already partitioned by some of the keys are not shuffled.
     """
-    terms = texts.select(*keys, F.explode(F.array(_terms(F.col(text_column)))).alias("terms")).select(
-        *keys,
-        F.xxhash64("terms").alias("all_terms"),
-        # The empty term keeps texts without a term of the lexicon.
-        F.explode(F.array_append("terms", F.lit(""))).alias("term"),
-    ).withColumn("term", F.xxhash64("term"))
+    sets = texts.select(*keys, F.explode(F.array(_terms(F.col(text_column)))).alias("terms"))
+    # Hashed in a step of its own: beside explode() the whole set would be hashed once a term.
+    hashed = sets.select(*keys, F.xxhash64("terms").alias("all_terms"), "terms")
+    # The empty term keeps texts without a term of the lexicon.
+    exploded = hashed.select(*keys, "all_terms", F.explode(F.array_append("terms", F.lit(""))).alias("term"))
+    terms = exploded.withColumn("term", F.xxhash64("term"))
     marker = texts.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"), F.lit(-1).alias("subset"))
     # The lexicon is bounded, see fit_lexicon.
     known = terms.join(F.broadcast(lexicon.union(marker)), "term")
     # XOR gives a set of distinct terms one hash in any order, as hashing the sorted terms does.
-    place = F.pmod("subset", F.lit(_WIDTH))
-    parts = [F.bit_xor(F.when(place == i, F.col("term")).otherwise(0)).alias(f"part_{i}") for i in range(_WIDTH)]
-    group = F.floor(F.col("subset") / _WIDTH).cast("int").alias("group")  # -1 for the marker
-    rows = known.select(*keys, "all_terms", "term", "subset", group).groupBy(*keys, "all_terms", "group").agg(*parts)
-    hashes = F.struct("group", F.array(*[f"part_{i}" for i in range(_WIDTH)]).alias("parts"))
-    whole = rows.groupBy(*keys, "all_terms").agg(F.map_from_entries(F.collect_list(hashes)).alias("found"))
-    none = F.array_repeat(F.lit(0).cast("bigint"), _WIDTH)
-    found = [F.coalesce(F.try_element_at("found", F.lit(i)), none) for i in range(SUBSETS // _WIDTH)]
-    return whole.select(*keys, F.concat(F.array("all_terms"), *found).alias("fingerprint"))
+    hashes = known.groupBy(*keys, "all_terms", "subset").agg(F.bit_xor("term").alias("hash"))
+    low = F.col("hash").bitwiseAND((1 << _HASH_BITS) - 1)
+    part = F.when(F.col("subset") >= 0, F.shiftleft(F.col("subset").cast("bigint"), _HASH_BITS).bitwiseOR(low))
+    whole = hashes.groupBy(*keys, "all_terms").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    return whole.select(*keys, F.concat(F.array("all_terms"), "parts").alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -77,10 +74,11 @@ def likeness(a: Column, b: Column) -> Column:
 
     Subsets from which neither text has a term do not count.
     """
-    both = F.slice(F.arrays_zip(a.alias("a"), b.alias("b")), 2, SUBSETS)
-    used = F.filter(both, lambda p: (p["a"] != 0) | (p["b"] != 0))
-    equal = F.size(F.filter(used, lambda p: p["a"] == p["b"]))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(equal / F.nullif(F.size(used), F.lit(0)), F.lit(0.0)))
+    parts = [F.slice(x, F.lit(2), F.size(x)) for x in (a, b)]
+    subsets = [F.transform(p, lambda h: F.shiftrightunsigned(h, _HASH_BITS)) for p in parts]
+    used = F.size(F.array_union(*subsets))
+    equal = F.size(F.array_intersect(*parts))
+    return F.when(a == b, 1.0).otherwise(F.coalesce(equal / F.nullif(used, F.lit(0)), F.lit(0.0)))
 
 
 def as_text(fingerprint: Column) -> Column:
