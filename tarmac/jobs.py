@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import bookings, claim_forms, documents, flight_stats, flights, members
+from tarmac.plans import arrival_risk, bookings, claim_forms, documents, flight_stats, flights, members
 from tarmac.streaming import monthly_curation
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
         flight_stats.top_cancel_origins,
         flight_stats.calendar_consistency_check,
         flight_stats.carrier_activity_check,
+        arrival_risk.late_arrival_risk,
         members.csv_file_format,
         members.csv_null_tokens,
         members.csv_ragged_rows,
