@@ -6,7 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import arrival_risk, bookings, claim_forms, documents, flight_stats, flights, members
+from tarmac.plans import (
+    arrival_risk,
+    bookings,
+    claim_forms,
+    claim_ledger,
+    documents,
+    flight_stats,
+    flights,
+    members,
+    rebooking,
+)
 from tarmac.streaming import monthly_curation
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -49,7 +59,9 @@ JOBS: dict[str, Job] = {
         flight_stats.top_cancel_origins,
         flight_stats.calendar_consistency_check,
         flight_stats.carrier_activity_check,
+        flight_stats.delay_causes_by_carrier,
         arrival_risk.late_arrival_risk,
+        rebooking.rebooking_after_cancellation,
         members.csv_file_format,
         members.csv_null_tokens,
         members.csv_ragged_rows,
@@ -77,5 +89,6 @@ JOBS: dict[str, Job] = {
         documents.documents_enriched,
         documents.claims_per_route,
         claim_forms.claim_form_fields,
+        claim_ledger.claim_payouts_per_route,
     )
 }

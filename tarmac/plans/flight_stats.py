@@ -251,3 +251,46 @@ SELECT f.op_carrier, CAST(year(f.fl_date) AS INTEGER) AS year, CAST(month(f.fl_d
 FROM ontime_reporting f LEFT JOIN carriers c ON c.carrier_code = f.op_carrier
 GROUP BY f.op_carrier, year(f.fl_date), month(f.fl_date)
 """
+
+
+#: Causes of arrival delay and the columns that hold their minutes.
+DELAY_CAUSES = {
+    "carrier": "carrier_delay",
+    "weather": "weather_delay",
+    "nas": "nas_delay",
+    "security": "security_delay",
+    "late_aircraft": "late_aircraft_delay",
+}
+
+
+def delay_causes_by_carrier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Minutes of arrival delay by cause per carrier and month, and each cause's share.
+
+    All causes are added up in one pass; the groups are turned into a row per cause afterwards.
+    """
+    measures = [
+        F.struct(
+            F.lit(cause).alias("cause"),
+            _count_if(F.col(column) > 0).alias("flights"),
+            F.coalesce(F.sum(column), F.lit(0.0)).alias("minutes"),
+        )
+        for cause, column in DELAY_CAUSES.items()
+    ]
+    total = sum((F.coalesce(F.sum(c), F.lit(0.0)) for c in DELAY_CAUSES.values()), F.lit(0.0))
+    groups = read_source(spark, sf_dir).groupBy("op_carrier", "year", "month").agg(F.array(*measures).alias("causes"), total.alias("total"))
+    return groups.select("op_carrier", "year", "month", "total", F.inline("causes")).select(
+        "op_carrier", "year", "month", "cause", "flights", "minutes", F.when(F.col("total") != 0, F.col("minutes") / F.col("total")).alias("share")
+    )
+
+
+DELAY_CAUSES_BY_CARRIER_SQL = """
+WITH long AS (
+  SELECT op_carrier, year, month, unnest(['carrier', 'weather', 'nas', 'security', 'late_aircraft']) AS cause,
+         unnest([carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay]) AS m
+  FROM ontime_reporting
+), sums AS (
+  SELECT op_carrier, year, month, cause, COUNT(*) FILTER (WHERE m > 0) AS flights, COALESCE(SUM(m), 0) AS minutes
+  FROM long GROUP BY ALL
+)
+SELECT *, minutes / NULLIF(SUM(minutes) OVER (PARTITION BY op_carrier, year, month), 0) AS share FROM sums
+"""

@@ -7,9 +7,15 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tarmac.plans import bookings, documents, flight_stats, flights, members
+from tarmac.plans import bookings, claim_ledger, documents, flight_stats, flights, members, rebooking
 
 CASES = {
+    "delay_causes_by_carrier": (flight_stats.delay_causes_by_carrier, flight_stats.DELAY_CAUSES_BY_CARRIER_SQL),
+    "rebooking_after_cancellation": (
+        rebooking.rebooking_after_cancellation,
+        rebooking.REBOOKING_AFTER_CANCELLATION_SQL,
+    ),
+    "claim_payouts_per_route": (claim_ledger.claim_payouts_per_route, claim_ledger.CLAIM_PAYOUTS_PER_ROUTE_SQL),
     "unload_month": (flights.unload_month, flights.UNLOAD_MONTH_SQL),
     "unload_backfill": (flights.unload_backfill, flights.UNLOAD_BACKFILL_SQL),
     "unload_all_months": (flights.unload_all_months, flights.UNLOAD_ALL_MONTHS_SQL),
