@@ -90,5 +90,6 @@ JOBS: dict[str, Job] = {
         documents.claims_per_route,
         claim_forms.claim_form_fields,
         claim_ledger.claim_payouts_per_route,
+        claim_ledger.unclaimed_disruptions,
     )
 }

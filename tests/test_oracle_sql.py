@@ -15,6 +15,7 @@ CASES = {
         rebooking.rebooking_after_cancellation,
         rebooking.REBOOKING_AFTER_CANCELLATION_SQL,
     ),
+    "unclaimed_disruptions": (claim_ledger.unclaimed_disruptions, claim_ledger.UNCLAIMED_DISRUPTIONS_SQL),
     "claim_payouts_per_route": (claim_ledger.claim_payouts_per_route, claim_ledger.CLAIM_PAYOUTS_PER_ROUTE_SQL),
     "unload_month": (flights.unload_month, flights.UNLOAD_MONTH_SQL),
     "unload_backfill": (flights.unload_backfill, flights.UNLOAD_BACKFILL_SQL),
