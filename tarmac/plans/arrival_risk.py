@@ -25,7 +25,7 @@ FIRST_SCORED = date(2021, 1, 1)
 HASHED_SIZE = 1 << 14
 #: Strength of the pull of all weights towards 0, in the scale of the summed loss.  It does not
 #: grow with the table, so rare values are held back and frequent ones are learned.
-PULL = 30.0
+PULL = 100.0
 
 
 def _inputs() -> dict[str, Column]:
