@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.flights import read_source
+from tarmac.session import run_folder
 
 FLIGHT = ["fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest", "crs_dep_time"]
 #: First day whose flights are scored; all earlier ones are learned from.
@@ -66,7 +67,10 @@ def late_risk(flights: DataFrame, first_scored: date = FIRST_SCORED) -> DataFram
         return asked.select(*FLIGHT, F.lit(0.5).alias("p_late"))
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_SIZE)
     regression = LogisticRegression(labelCol="late", weightCol="weight", regParam=PULL / n, standardization=False)
-    model = regression.fit(hasher.transform(learned))
+    # A fitted model holds on to the session, which cannot always be sent to tasks.  A stored one does not.
+    folder = run_folder(flights.sparkSession, "late-arrival-model")
+    regression.fit(hasher.transform(learned)).save(folder)
+    model = LogisticRegressionModel.load(folder)
     scored = model.transform(hasher.transform(asked.select(F.struct(*FLIGHT).alias("flight"), *[c.alias(n) for n, c in inputs.items()])))
     return scored.select("flight.*", vector_to_array("probability")[1].alias("p_late"))
 

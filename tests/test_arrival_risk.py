@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tarmac.plans.arrival_risk import FLIGHT, late_risk
@@ -63,3 +64,11 @@ def test_outcomes_of_scored_flights_have_no_influence(flights, risks):
 def test_without_known_outcomes(flights):
     assert {r.p_late for r in late_risk(flights.where("fl_date >= '2021-01-01'")).collect()} == {0.5}
     assert late_risk(flights.where("false")).count() == 0
+
+
+def test_flights_are_scored_after_rows_were_observed(spark, flights, risks):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert late_risk(flights).count() == len(risks)
+    assert {tuple(r[c] for c in FLIGHT): pytest.approx(r.p_late, abs=1e-9) for r in late_risk(flights).collect()} == risks
