@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from oracle import normalized
@@ -63,6 +64,15 @@ def test_sync_rewrites_changed_folders_only(spark, lake, source):
     assert _files(lake) == after
 
 
+def test_folders_are_replaced_without_storing_their_rows_twice(spark, lake, source, monkeypatch):
+    export_periods(source.union(source), lake, None)
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    export_periods(source, lake, None)
+    assert _rows(spark, lake, source) == normalized(source.collect())
+    rows = {f: sum(1 for _ in open(f, encoding="utf-8")) - 1 for f in _files(lake)}
+    assert sum(rows.values()) == len(ROWS) and min(rows.values()) > 0
+
+
 def _small_files(source, lake):
     export_periods(source.repartition(5, "seats", "name"), lake, None)
     for folder in {os.path.dirname(f) for f in _files(lake) if "month=1" in f}:
