@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import BATCH_ROWS, SENT_ROWS
 from tarmac.llm.components import connected_components
 from tarmac.llm.hashing import is_marked, mark_values, mix, shingle_sets
-from tarmac.session import materialize
+from tarmac.session import materialize, setting
 
 #: Similarity of linked documents, as a fraction of whole numbers to compare exactly.
 SIMILARITY = (75, 100)
@@ -143,6 +144,13 @@ def near_duplicates(
     with each other in blocks, and only confirmed links leave a block.
     """
     kept = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    # Texts and shingle sets are long, so Python tasks get few rows at a time.
+    with setting(spark, SENT_ROWS, BATCH_ROWS):
+        return _grouped(spark, kept)
+
+
+def _grouped(spark: SparkSession, kept: DataFrame) -> DataFrame:
+    """:func:`near_duplicates` of rows with ``doc_id`` and ``text``."""
     described = materialize(
         spark, kept.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, same string, signature binary"), "signatures"
     )

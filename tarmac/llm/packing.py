@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import in_small_batches
 from tarmac.llm.tokens import tokenizer_spec, with_end, word_encoder
 
 SEQUENCE_TOKENS = 1024
@@ -99,7 +100,7 @@ def pack_documents(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(spec)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             rows, values = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = with_end(encoder.encode(text), end_id)

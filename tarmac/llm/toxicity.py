@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import in_small_batches
+
 #: Labelled documents that the examples are drawn from, at most; chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
 #: A term marks toxic texts if it is in so many times as many of them as of the others, and in
@@ -216,7 +218,7 @@ def without_toxic(docs: DataFrame, index: ExampleIndex, limit: float = 0.5) -> D
     at = docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             kept = [index.score(text)[0] < limit for text in batch.column(at).to_pylist()]
             yield batch.filter(pa.array(kept, pa.bool_()))
 

@@ -9,9 +9,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.llm import near_duplicates as near_duplicates_module
+from tarmac.llm.batches import in_small_batches
 from tarmac.llm.decontamination import find_items, without_items
 from tarmac.llm.fingerprints import fingerprint, fit_lexicon, likeness
 from tarmac.llm.licenses import scan_licenses
@@ -76,6 +79,27 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert near_duplicates(spark, empty).count() == 0
 
 
+def test_near_duplicates_send_few_texts_at_a_time(spark, monkeypatch):
+    describe = near_duplicates_module._describe
+
+    def checked(batches):
+        for batch in batches:
+            if batch.num_rows > 1000:
+                raise ValueError(f"{batch.num_rows} texts at once")
+            yield from describe([batch])
+
+    monkeypatch.setattr(near_duplicates_module, "_describe", checked)
+    docs = spark.range(0, 2500, numPartitions=1).selectExpr("id as doc_id", "concat('text ', id div 2) as text")
+    assert near_duplicates(spark, docs).where("kept").count() == 1250
+
+
+def test_small_batches_hold_the_same_rows():
+    batches = [pa.RecordBatch.from_pydict({"n": pa.array(range(n), pa.int64())}) for n in (0, 1, 2500)]
+    small = list(in_small_batches(batches))
+    assert [b.num_rows for b in small] == [0, 1, 1000, 1000, 500]
+    assert pa.Table.from_batches(small) == pa.Table.from_batches(batches)
+
+
 def test_recurring_passages_match_window_counts(docs, empty):
     words = [(text or "").encode().split() for text in TEXTS]
     counts = Counter(tuple(w[i : i + PASSAGE_WORDS]) for w in words for i in range(len(w) - PASSAGE_WORDS + 1))
