@@ -6,8 +6,13 @@ measures per route and month are then corrected by differences only.  Every book
 changed is withdrawn with its old values and added with its new ones, so a booking that moves to
 another route or month changes the measures of both, and a measure without bookings goes.
 
-Every table has one version per run, and the run's entry in the run log is written last.  A run
-that breaks off is repeated from the versions before it; a finished run changes nothing.
+A run stores only what it changes: new states of bookings, and differences of measures.  The
+current bookings are the newest states, and the measures are the sums of their differences, so
+what a run writes depends on its own lines and not on how much is stored.  Of earlier states it
+needs those of its own bookings.
+
+Every table has one part per run, and the run's entry in the run log is written last.  A run
+that breaks off is repeated from the parts before it; a finished run changes nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from tarmac.streaming.state import VersionedTable, read_all_batches
 _ROUTE = ("year", "month", "origin", "dest")
 _MEASURES = {"bookings": "bigint", "cancelled_bookings": "bigint", "passengers": "bigint", "revenue_usd": "decimal(20,2)"}
 _LINE = ("landed_at", "file_name", "line_no")
+_STATE = ("status", "last_event_ts", "events", *CURRENT_COLUMNS, "passengers", "newest")
 
 
 def _contributions(bookings: DataFrame, sign: int) -> DataFrame:
@@ -54,6 +60,16 @@ def _contributions(bookings: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _summed(contributions: DataFrame) -> DataFrame:
+    """Measures per route and month."""
+    return contributions.groupBy(*_ROUTE).agg(*[F.sum(m).cast(kind).alias(m) for m, kind in _MEASURES.items()])
+
+
+def _newest_states(states: DataFrame) -> DataFrame:
+    """The last stored ``state`` of each booking."""
+    return states.groupBy("booking_ref").agg(F.max_by(F.struct(*_STATE), "run").alias("state"))
+
+
 @dataclass(frozen=True)
 class BookingCuration:
     """Stored bookings and route measures, kept under ``root`` and updated run by run."""
@@ -63,6 +79,15 @@ class BookingCuration:
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(f"{self.root}/{name}")
 
+    def _write(self, spark: SparkSession, name: str, rows: DataFrame, run: int) -> DataFrame:
+        """Store a run's part of a table; returns it as stored."""
+        return spark.read.schema(rows.schema).parquet(self._table(name).write(rows, run))
+
+    def _earlier(self, spark: SparkSession, name: str, like: DataFrame, run: int) -> DataFrame | None:
+        """The parts of a table that runs before ``run`` stored, with the columns of ``like``."""
+        paths = [path for number, path in self._table(name).committed(spark) if number < run]
+        return spark.read.schema(like.schema).parquet(*paths) if paths else None
+
     def run(self, spark: SparkSession, lines: DataFrame, run: int) -> dict[str, int]:
         """Take the lines of run number ``run``; returns what it counted.
 
@@ -79,32 +104,32 @@ class BookingCuration:
         typed = typed.select("*", F.when(F.col("reason").isNull(), F.sha2("line", 256)).alias("digest")).observe(
             taken, F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")
         )
-        landed = spark.read.parquet(self._table("landed").write(typed, run))
+        landed = self._write(spark, "landed", typed, run)
         events = landed.where("reason IS NULL")
 
         # Texts of lines are told apart by digest; those of earlier runs do not count again.
+        refs = events.select("booking_ref").distinct()
         digests = events.select("booking_ref", "digest").distinct()
-        seen = [path for number, path in self._table("digests").committed(spark) if number < run]
-        if seen:
-            digests = digests.join(spark.read.parquet(*seen), ["booking_ref", "digest"], "left_anti")
-        digests = spark.read.parquet(self._table("digests").write(digests, run))
+        seen = self._earlier(spark, "digests", digests, run)
+        if seen is not None:
+            # Only those of the run's own bookings are compared.
+            seen = seen.join(refs, "booking_ref", "left_semi")
+            digests = digests.join(seen, ["booking_ref", "digest"], "left_anti")
+        digests = self._write(spark, "digests", digests, run)
 
         differing = Observation("bookings")
-        changed = self._changed_bookings(spark, events, digests, run).observe(
+        changed = self._changed_bookings(spark, events, refs, digests, run).observe(
             differing, F.count_if("differs").alias("bookings_changed")
         )
-        changed = spark.read.parquet(self._table("changed").write(changed, run))
-        bookings = self._table("bookings").read(spark, before=run)
-        if bookings is not None:
-            kept = bookings.join(changed.select("booking_ref"), "booking_ref", "left_anti")
-            self._table("bookings").write(kept.unionByName(changed.select(*bookings.columns)), run)
-        else:
-            self._table("bookings").write(changed.drop("old", "differs"), run)
+        changed = self._write(spark, "changed", changed, run)
         result = taken.get | differing.get | {"kpis_changed": self._update_measures(spark, changed, run)}
-        self._table("runs").write(spark.createDataFrame([result], ", ".join(f"{k} bigint" for k in result)).coalesce(1), run)
+        entry = spark.range(1, numPartitions=1).select(*[F.lit(v).cast("bigint").alias(k) for k, v in result.items()])
+        self._table("runs").write(entry, run)
         return result
 
-    def _changed_bookings(self, spark: SparkSession, events: DataFrame, digests: DataFrame, run: int) -> DataFrame:
+    def _changed_bookings(
+        self, spark: SparkSession, events: DataFrame, refs: DataFrame, digests: DataFrame, run: int
+    ) -> DataFrame:
         """New state of every booking that has lines in this run, beside its ``old`` state."""
         order = F.struct("event_ts", *_LINE)
         value = F.struct("event_type", "event_ts", *CURRENT_COLUMNS, "passengers")
@@ -118,48 +143,43 @@ class BookingCuration:
             *[F.col(f"v.{c}").alias(c) for c in (*CURRENT_COLUMNS, "passengers")],
             "newest",
         )
-        names = fresh.columns[1:]
-        stored = self._table("bookings").read(spark, before=run)
+        none = F.lit(None).cast(fresh.select(F.struct(*_STATE)).schema[0].dataType)
+        first = fresh.select("*", none.alias("old"), F.lit(True).alias("differs"), F.lit(run).alias("run"))
+        stored = self._earlier(spark, "changed", first, run)
         if stored is None:
-            none = F.lit(None).cast(fresh.select(F.struct(*names)).schema[0].dataType)
-            changed = fresh.select("*", none.alias("old"), F.lit(True).alias("differs"))
+            changed = first
         else:
-            old = stored.select("booking_ref", F.struct(*names).alias("old"))
-            both = fresh.select("booking_ref", F.struct(*names).alias("new")).join(old, "booking_ref", "left")
+            old = _newest_states(stored.join(refs, "booking_ref", "left_semi")).withColumnRenamed("state", "old")
+            both = fresh.select("booking_ref", F.struct(*_STATE).alias("new")).join(old, "booking_ref", "left")
             later = F.when(F.col("old.newest") > F.col("new.newest"), F.col("old")).otherwise(F.col("new"))
             events_now = F.coalesce("old.events", F.lit(0)) + F.col("new.events")
             state = both.select("booking_ref", "old", later.alias("now"), events_now.alias("events"))
-            columns = [F.col("events") if n == "events" else F.col(f"now.{n}").alias(n) for n in names]
+            columns = [F.col("events") if n == "events" else F.col(f"now.{n}").alias(n) for n in _STATE]
             visible = BOOKING_STATE_COLUMNS[1:]
             same = F.struct(*visible).eqNullSafe(F.struct(*[F.col(f"old.{n}").alias(n) for n in visible]))
-            changed = state.select("booking_ref", *columns, "old").withColumn("differs", F.col("old").isNull() | ~same)
+            differs = (F.col("old").isNull() | ~same).alias("differs")
+            changed = state.select("booking_ref", *columns, "old").select("*", differs, F.lit(run).alias("run"))
         return changed
 
     def _update_measures(self, spark: SparkSession, changed: DataFrame, run: int) -> int:
-        """Correct the measures by the differences of changed bookings; returns how many changed."""
+        """Store by how much the changed bookings change the measures; returns how many change."""
         gone = changed.where("old IS NOT NULL").select("old.*")
-        change = _contributions(changed, 1).unionByName(_contributions(gone, -1)).groupBy(*_ROUTE).agg(
-            *[F.sum(m).cast(kind).alias(m) for m, kind in _MEASURES.items()]
-        )
-        change = change.where(" OR ".join(f"{m} <> 0" for m in _MEASURES)).withColumn("is_change", F.lit(1))
-        stored = self._table("measures").read(spark, before=run)
-        both = change if stored is None else stored.withColumn("is_change", F.lit(0)).unionByName(change)
-        sums = [F.sum(m).cast(kind).alias(m) for m, kind in _MEASURES.items()]
+        change = _summed(_contributions(changed, 1).unionByName(_contributions(gone, -1)))
         counted = Observation("measures")
-        now = both.groupBy(*_ROUTE).agg(*sums, F.max("is_change").alias("is_change")).observe(
-            counted, F.count_if(F.col("is_change") == 1).alias("changed")
-        )
-        # Each booking of a route month counts as live or cancelled, so none is left when both are 0.
-        self._table("measures").write(now.where("bookings <> 0 OR cancelled_bookings <> 0").drop("is_change"), run)
+        change = change.where(" OR ".join(f"{m} <> 0" for m in _MEASURES)).observe(counted, F.count(F.lit(1)).alias("changed"))
+        self._table("measure_changes").write(change, run)
         return counted.get["changed"]
 
     def bookings(self, spark: SparkSession) -> DataFrame:
         """The current bookings after the last run."""
-        return self._table("bookings").read(spark).select(*BOOKING_STATE_COLUMNS)
+        newest = _newest_states(read_all_batches(spark, self._table("changed")))
+        return newest.select("booking_ref", "state.*").select(*BOOKING_STATE_COLUMNS)
 
     def measures(self, spark: SparkSession) -> DataFrame:
         """The measures per route and month after the last run."""
-        return self._table("measures").read(spark)
+        # Each booking of a route month counts as live or cancelled, so none is left when both are 0.
+        changes = read_all_batches(spark, self._table("measure_changes"))
+        return _summed(changes).where("bookings <> 0 OR cancelled_bookings <> 0")
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         """Every rejected line with the first check it fails."""
@@ -168,10 +188,17 @@ class BookingCuration:
         )
 
     def publish(self, spark: SparkSession) -> None:
-        """Serve the stored tables under their layers' names."""
+        """Serve the tables after the last run under their layers' names."""
         ensure_layers(spark)
-        self._table("bookings").publish(spark, "conformed.bookings")
-        self._table("measures").publish(spark, "modeled.route_month_bookings")
+        last = self._table("runs").latest(spark)
+        for name, rows, served in (
+            ("bookings", self.bookings, "conformed.bookings"),
+            ("measures", self.measures, "modeled.route_month_bookings"),
+        ):
+            table = self._table(name)
+            if last and last[0] not in dict(table.committed(spark)):
+                table.write(rows(spark), last[0])
+            table.publish(spark, served)
 
 
 def landing_month() -> F.Column:

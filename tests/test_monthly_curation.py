@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +72,15 @@ def test_a_broken_run_is_repeated(spark, lines, monkeypatch):
             curation.run(spark, second, 1)
     curation.run(spark, second, 1)
     _check(spark, curation, lines)
+
+
+def test_a_run_stores_only_the_bookings_of_its_lines(spark, lines):
+    curation = BookingCuration(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for run in range(len(MONTHS)):
+        curation.run(spark, lines.where(f"file_name = 'f{run}'"), run)
+    # The last run has no event.
+    parts = {path.parts[-4]: str(path.parent) for path in Path(curation.root).glob("*/v=3/*/_SUCCESS")}
+    rows = {name: spark.read.parquet(part).count() for name, part in parts.items()}
+    assert (rows.pop("landed"), rows.pop("runs")) == (1, 1)
+    assert rows and not any(rows.values())
+    _check(spark, curation, lines)
