@@ -7,6 +7,7 @@ driver; rows stay on the executors.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import uuid
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from tarmac.functions.casts import folder_of_sql, iso_date_sql, lenient_int_sql
 from tarmac.operators.export import Period, export_periods, in_parallel
 from tarmac.operators.modeled import ensure_layers
-from tarmac.session import exists, filesystem_path, list_data_files, mkdirs, qualify, remove_own_folder
+from tarmac.session import exists, filesystem_path, list_data_files, mkdirs, qualify, remove_own_folder, rename
 from tarmac.sources.csv_format import LAKE_FORMAT, CsvFormat, csv_writer, positional_schema, read_records
 from tarmac.streaming.state import VersionedTable
 
@@ -110,8 +111,10 @@ def sync_lake(source: DataFrame, lake_root: str, fmt: CsvFormat = LAKE_FORMAT) -
 FILE_BYTES, MAX_FILE_BYTES = 64 << 20, 256 << 20
 #: Where replacements are kept until they are in place; readers of the lake skip such names.
 _JOURNAL = "_compaction"
-#: Marks a copy whose rows are in place.
-_DONE = "_DONE"
+#: Ending of the new files until they are in place, so that nobody takes them for files of the lake.
+_NEW = "new"
+#: Mark a copy that is complete, one whose folder was cleared for its files, and one whose rows are in place.
+_COPIED, _CLEARED, _DONE = "_COPIED", "_CLEARED", "_DONE"
 
 
 def _file_sizes(spark: SparkSession, folder: str) -> list[int]:
@@ -124,10 +127,19 @@ def _open_copies(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     """(month folder, copy) of complete copies that an earlier run did not put in place."""
     fs, path = filesystem_path(spark, f"{root}/{_JOURNAL}/year=*/quarter=*/month=*/*")
     copies = [status.getPath().toString() for status in fs.globStatus(path) or []]
-    unfinished = [c for c in copies if exists(spark, f"{c}/_SUCCESS") and not exists(spark, f"{c}/{_DONE}")]
+    unfinished = [c for c in copies if exists(spark, f"{c}/{_COPIED}") and not exists(spark, f"{c}/{_DONE}")]
     return [("/".join(c.split("/")[-4:-1]), c) for c in unfinished]
 
 
+def _groups(files: list[str], sizes: list[int], wanted: int) -> list[list[str]]:
+    """Files dealt to at most ``wanted`` groups of about the same size, the largest files first."""
+    groups: list[tuple[int, list[str]]] = [(0, []) for _ in range(wanted)]
+    for size, file in sorted(zip(sizes, files, strict=True), reverse=True):
+        held, group = heapq.heappop(groups)
+        heapq.heappush(groups, (held + size, [*group, file]))
+    return [group for _, group in groups if group]
+
+
 def compact_lake(
     spark: SparkSession,
     lake_root: str,
@@ -142,20 +154,38 @@ def compact_lake(
     and repeated rows stay as they are; the order of rows may change.  Folders within the
     bounds are not touched.  Values with line breaks need a format that reads them.
 
-    A folder's rows are first copied in full to a journal inside the lake, which readers of
-    the lake skip.  Only then are its files replaced.  If a run breaks off before the copy is
-    complete, the folder still has its old files; if later, the next run repeats the replacement
-    from the copy.  So nothing is lost or doubled once a run has finished.  Run it again before
+    A folder's new files are first written in full to a journal inside the lake, which readers of
+    the lake skip.  Only then is the folder cleared and the new files moved there.  If a run breaks
+    off before they are complete, the folder still has its old files; if later, the next run goes
+    on with the move.  So nothing is lost or doubled once a run has finished.  Run it again before
     anything else writes to the folder.
+
+    Small files are put together whole: their rows are written once and not shuffled.  Only
+    folders with a file larger than ``file_bytes`` are dealt anew, row by row.
     """
     root = lake_root.rstrip("/")
     # An empty field and a quoted empty text stay what they are when no other text means NULL.
     reader = spark.read.options(**fmt.reader_options()).option("nullValue", "\0")
 
+    def header(file: str) -> T.StructType:
+        names = spark.read.options(**fmt.reader_options()).csv(file).columns  # reads the header line only
+        return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
     def put_in_place(folder: str, copy: str) -> None:
-        files = int(copy.rpartition("/")[2].partition("-")[0])
-        rows = spark.read.parquet(copy)
-        csv_writer(rows.repartition(files) if files > 1 else rows.coalesce(1), fmt).mode("overwrite").csv(f"{root}/{folder}")
+        target, headers = f"{root}/{folder}", []
+        fs, parts = filesystem_path(spark, f"{copy}/part=*")
+        new = [path for part in fs.globStatus(parts) for path in list_data_files(spark, part.getPath().toString())]
+        if not exists(spark, f"{copy}/{_CLEARED}"):
+            none = spark.createDataFrame([], header(new[0]))
+            csv_writer(none, fmt).mode("overwrite").csv(target)
+            headers = list_data_files(spark, target)
+            mkdirs(spark, f"{copy}/{_CLEARED}")
+        for path in new:
+            name = path.rpartition("/")[2].removesuffix(_NEW)
+            if not rename(spark, path, f"{target}/{name}csv"):
+                raise OSError(f"could not move the compacted rows to {target}")
+        for path in headers:
+            remove_own_folder(spark, path)  # made a moment ago
 
     for folder, copy in _open_copies(spark, root):
         put_in_place(folder, copy)
@@ -166,12 +196,17 @@ def compact_lake(
         sizes = _file_sizes(spark, f"{root}/{folder}")
         if len(files) <= max(1, math.ceil(sum(sizes) / file_bytes)) and max(sizes, default=0) <= max_file_bytes:
             return folder, len(files), len(files)
-        names = spark.read.options(**fmt.reader_options()).csv(files[0]).columns  # reads the header line only
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         # Rounded down: the rewritten files hold fewer header lines and are a little smaller.
         wanted = max(1, sum(sizes) // file_bytes)
-        copy = f"{root}/{_JOURNAL}/{folder}/{wanted}-{uuid.uuid4().hex[:12]}"
-        reader.schema(schema).csv(f"{root}/{folder}").write.parquet(copy)
+        copy = f"{root}/{_JOURNAL}/{folder}/{uuid.uuid4().hex[:12]}"
+        rows = reader.schema(header(files[0]))
+        if max(sizes) <= file_bytes:
+            parts = [rows.csv(group).coalesce(1) for group in _groups(files, sizes, wanted)]
+        else:
+            parts = [rows.csv(files).repartition(wanted)]
+        for i, part in enumerate(parts):
+            part.write.options(**fmt.writer_options()).option("extension", _NEW).csv(f"{copy}/part={i}")
+        mkdirs(spark, f"{copy}/{_COPIED}")
         put_in_place(folder, copy)
         remove_own_folder(spark, copy)  # made a moment ago
         return folder, len(files), len(list_data_files(spark, f"{root}/{folder}"))

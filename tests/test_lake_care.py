@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from oracle import normalized
@@ -73,10 +74,10 @@ def test_folders_are_replaced_without_storing_their_rows_twice(spark, lake, sour
     assert sum(rows.values()) == len(ROWS) and min(rows.values()) > 0
 
 
-def _small_files(source, lake):
+def _small_files(source, lake, extra=3):
     export_periods(source.repartition(5, "seats", "name"), lake, None)
     for folder in {os.path.dirname(f) for f in _files(lake) if "month=1" in f}:
-        for i in range(3):
+        for i in range(extra):
             with open(f"{folder}/extra-{i}.csv", "w", encoding="utf-8") as file:
                 file.write(f'{",".join(source.columns)}\n2019,1,1,2019-01-0{i + 1},"",NULL,{i}\n')
 
@@ -99,6 +100,38 @@ def test_compaction_keeps_rows_and_good_folders(spark, lake, source):
     assert len([f for f in _files(lake) if "month=1" in f]) > 1
 
 
+def test_compaction_writes_rows_once_without_shuffling_them(spark, lake, source, monkeypatch):
+    _small_files(source, lake, extra=9)
+    rows = _rows(spark, lake, source)
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    monkeypatch.delattr(DataFrame, "repartition")
+    sizes = [size for f, (size, _) in _files(lake).items() if "month=1" in f]
+    lake_care.compact_lake(spark, lake, file_bytes=max(sizes), max_file_bytes=3 * max(sizes))
+    after = [size for f, (size, _) in _files(lake).items() if "month=1" in f]
+    assert 1 < len(after) < len(sizes) and max(after) <= 3 * max(sizes)
+    assert _rows(spark, lake, source) == rows
+
+
+def test_compaction_goes_on_with_a_broken_move(spark, lake, source, monkeypatch):
+    _small_files(source, lake, extra=9)
+    rows = _rows(spark, lake, source)
+    sizes = [size for f, (size, _) in _files(lake).items() if "month=1" in f]
+    move, moved = lake_care.rename, []
+
+    def broken(*args):
+        if moved:
+            raise RuntimeError("stopped for the test")
+        moved.append(move(*args))
+        return moved[0]
+
+    monkeypatch.setattr(lake_care, "rename", broken)
+    with pytest.raises(RuntimeError):
+        lake_care.compact_lake(spark, lake, file_bytes=max(sizes), max_file_bytes=3 * max(sizes))
+    monkeypatch.setattr(lake_care, "rename", move)
+    assert {r.files_after for r in lake_care.compact_lake(spark, lake).collect()} == {1}
+    assert _rows(spark, lake, source) == rows
+
+
 @pytest.mark.parametrize("broken_step", ["copied", "replacing"])
 def test_compaction_recovers_from_a_broken_run(spark, lake, source, monkeypatch, broken_step):
     _small_files(source, lake)
