@@ -242,6 +242,9 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids_column: str = "token_id
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a decoding worker beside each encoding one and lets them change roles, so
+        # every worker would come to hold the encoder's fragments.
+        fragment_encoder.cache_clear()
         data = json.loads(spec)
         known = data["model"]["vocab"] | {t["content"]: t["id"] for t in data["added_tokens"]}
         names = [""] * (max(known.values()) + 1)

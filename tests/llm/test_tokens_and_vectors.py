@@ -13,7 +13,7 @@ import pytest
 
 from tarmac.llm.alignment import align_documents, build_index, pack_planes, pair_counts, unpack_planes
 from tarmac.llm.clustering import candidates, cluster_vectors, hilbert_keys
-from tarmac.llm.encoding import FragmentEncoder, decode_ids, encode_texts
+from tarmac.llm.encoding import FragmentEncoder, decode_ids, encode_texts, fragment_encoder
 from tarmac.llm.tokens import tokenizer_spec
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -61,6 +61,16 @@ def test_encoding_and_decoding_keep_every_row(docs, file):
     assert decode_ids(encode_texts(docs.where("false"), file), file).count() == 0
 
 
+def test_a_decoding_worker_holds_no_encoder(docs, monkeypatch):
+    encoded = encode_texts(docs, WORD_BPE)
+    handed = []
+    monkeypatch.setattr(type(encoded), "mapInArrow", lambda self, work, schema: handed.append(work) or self)
+    decode_ids(encoded, WORD_BPE)
+    fragment_encoder(tokenizer_spec(WORD_BPE))
+    assert list(handed[0](iter([]))) == []
+    assert fragment_encoder.cache_info().currsize == 0
+
+
 def _plain_links(text, first, second):
     """Tokens, groups and links of one text, by comparing all token ranges."""
     if not text:
